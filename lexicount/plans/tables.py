@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from lexicount.operators import counts, index
 from lexicount.operators.tokenize import raw_token_words, raw_tokens, tokens
-from lexicount.plans import jobs
+from lexicount.plans import jobs, upsert
 from lexicount.sources import result_files
 from lexicount.sources.corpus import load_corpus
 from lexicount.sources.locations import fresh_location
@@ -301,6 +301,26 @@ def merge_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.merge_shards_job(spark, _table(tables_dir, "result_shards"), fresh_location(spark, "merge_shards"))
 
 
+# -- incremental upserts -------------------------------------------------------
+
+
+def frequency_index_upsert(spark: SparkSession, tables_dir: str, max_count: int = 4000) -> DataFrame:
+    """Frequency index kept current by merging each day of ``text_lines`` into a stored index."""
+    store = upsert.index_upsert(spark, _table(tables_dir, "text_lines"), fresh_location(spark, "frequency_index_store"), max_count)
+    return upsert.stored_frequency_index(store)
+
+
+def inverted_index_upsert(spark: SparkSession, tables_dir: str, max_count: int = 4000) -> DataFrame:
+    """Inverted index kept current by merging each day of ``text_lines`` into a stored index."""
+    store = upsert.index_upsert(spark, _table(tables_dir, "text_lines"), fresh_location(spark, "inverted_index_store"), max_count)
+    return upsert.stored_inverted_index(store)
+
+
+def merge_word_counts_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word totals kept current by merging each batch of ``count_batches`` into a stored table."""
+    return upsert.word_totals_upsert(spark, _table(tables_dir, "count_batches"), fresh_location(spark, "word_totals")).read()
+
+
 # -- reference statements -------------------------------------------------------
 
 SQL_DIR = Path(__file__).with_name("sql")

@@ -86,16 +86,26 @@ def read_folder(spark: SparkSession, folder: str, recursive: bool = False) -> Da
       ``+``, ``%`` and non-ASCII letters literal, ``.gz`` kept).
     """
     raw = spark.read.option("recursiveFileLookup", str(bool(recursive)).lower()).text(folder)
+    return raw.where(visible_files(folder, recursive)).select(*folder_line_columns())
+
+
+def visible_files(folder: str, recursive: bool = False) -> Column:
+    """Filter on ``_metadata`` keeping files that are documents (see :func:`read_folder`)."""
     full = _decoded_file_path()
     root = _strip_scheme(folder) + "/"
     relative = F.substring(full, F.instr(full, F.lit(root)) + F.lit(len(root)), 1 << 30)
     hidden = F.concat(F.lit("/"), relative).rlike("/[_.]")
     if not recursive:
         hidden = hidden | relative.contains("/")
-    return raw.where(~hidden).select(
+    return ~hidden
+
+
+def folder_line_columns() -> list[Column]:
+    """``doc`` (the decoded file name) and ``text`` (the line, invalid UTF-8 replaced)."""
+    return [
         F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("doc"),
         F.make_valid_utf8("value").alias("text"),
-    )
+    ]
 
 
 def read_text_lines(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:

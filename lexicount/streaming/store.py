@@ -1,0 +1,92 @@
+"""A versioned parquet table that is updated in place by whole-version commits.
+
+Layout under ``root``::
+
+    root/v=<version>/   the full table as of that version (parquet)
+    root/_log/          one row per committed version: version, label, committed_at
+
+A version is written completely before its log row is appended, so a reader
+(or a restarted job) only ever sees committed versions; a crash mid-write
+leaves an uncommitted folder that the next commit of that version overwrites.
+Labels record what a version contains (a day, a batch id, a micro-batch id),
+which makes re-running a committed step a no-op.  The log and the versions
+live on the shared file system next to the checkpoints, so the state
+survives executor and driver loss.
+
+One job writes a table at a time; it reads the log once and then tracks the
+versions it commits itself.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("version", T.LongType()),
+        T.StructField("label", T.StringType()),
+        T.StructField("committed_at", T.TimestampType()),
+    ]
+)
+
+
+class VersionedTable:
+    """A keyed table stored as parquet versions plus a commit log."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self._version: int | None = None
+        self._labels: set[str] | None = None
+
+    def _load(self) -> None:
+        if self._labels is None:
+            rows = self._log().select("version", "label").collect()
+            self._labels = {row["label"] for row in rows}
+            self._version = max((row["version"] for row in rows), default=None)
+
+    def _log(self) -> DataFrame:
+        try:
+            return self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.root}/_log")
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return self.spark.createDataFrame([], _LOG_SCHEMA)
+            raise
+
+    def committed_labels(self) -> set[str]:
+        """Labels of every committed version (a small set: one per step)."""
+        self._load()
+        return set(self._labels)
+
+    def latest_version(self) -> int | None:
+        self._load()
+        return self._version
+
+    def read(self) -> DataFrame:
+        """The latest committed version, or an empty table."""
+        version = self.latest_version()
+        if version is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.root}/v={version}")
+
+    def commit(self, table: DataFrame, label: str) -> int:
+        """Write ``table`` as the next version and record it under ``label``."""
+        current = self.latest_version()
+        version = 0 if current is None else current + 1
+        table.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.root}/v={version}")
+        entry = self.spark.createDataFrame([(version, label)], "version long, label string").withColumn(
+            "committed_at", F.current_timestamp()
+        )
+        entry.coalesce(1).write.mode("append").parquet(f"{self.root}/_log")
+        self._version = version
+        self._labels.add(label)
+        return version
+
+    def upsert(self, updates: DataFrame, keys: list[str], label: str) -> int:
+        """Replace the rows of ``keys`` present in ``updates`` and add new keys, as a new version."""
+        current = self.read()
+        kept = current.join(updates.select(*keys), on=keys, how="left_anti")
+        return self.commit(kept.unionByName(updates.select(*self.schema.fieldNames())), label)
