@@ -6,12 +6,20 @@ lists are built, so no task ever collects the document list of a word such as
 ``the``; every posting list that is built has at most ``max_count`` entries.
 
 Plan shape: term frequencies ``(word, doc, tf)`` are aggregated once.  Word
-totals come from a map-side partial sum over them and select the frequent
-words, usually a few hundred rows.  A left anti join removes those words;
-adaptive execution turns it into a broadcast hash join when the measured
-size of the frequent-word side is under the broadcast threshold and keeps a
-sort-merge join (with skew splitting) otherwise, so nothing is broadcast on a
-guess.  The final per-word collect reuses the join's partitioning.
+totals come from a map-side partial sum over the same aggregate, and an inner
+join keeps the term frequencies of words whose total is at most
+``max_count``.  Both join sides read one shuffle of the term frequencies
+(adaptive execution reuses the exchange), so the corpus is scanned and
+tokenized once.  The join is planned by size: a broadcast when the measured
+totals side is small, otherwise a sort-merge join whose skewed partitions --
+the document rows of the most frequent words, which the join discards -- are
+split by adaptive skew handling.  The per-word collect then reuses the join's
+partitioning.  A window sum over ``word`` would give the same rows with one
+shuffle less, but would put every document row of a frequent word in one
+task with no way to split it.
+
+The inverted index is the frequency index without the counts, which keeps
+``tf`` in both branches and so the shared exchange identical.
 """
 
 from __future__ import annotations
@@ -25,8 +33,8 @@ from lexicount.operators.counts import term_frequencies
 
 def _without_frequent(tf: DataFrame, max_count: int) -> DataFrame:
     totals = tf.groupBy("word").agg(F.sum("tf").alias("n"))
-    frequent = totals.where(F.col("n") > F.lit(max_count)).select("word")
-    return tf.join(frequent, on="word", how="left_anti")
+    infrequent = totals.where(F.col("n") <= F.lit(max_count)).select("word")
+    return tf.join(infrequent, on="word", how="inner")
 
 
 def document_sets(token_rows: DataFrame) -> DataFrame:
@@ -43,8 +51,8 @@ def document_sets(token_rows: DataFrame) -> DataFrame:
 
 def inverted_index(token_rows: DataFrame, max_count: int = 4000) -> DataFrame:
     """``(word, docs)`` for non-empty words occurring at most ``max_count`` times."""
-    kept = _without_frequent(term_frequencies(token_rows), max_count)
-    return kept.groupBy("word").agg(F.sort_array(F.collect_list("doc")).alias("docs"))
+    postings = frequency_index(token_rows, max_count)
+    return postings.select("word", F.transform("postings", lambda p: p["doc"]).alias("docs"))
 
 
 def frequency_index(token_rows: DataFrame, max_count: int = 4000) -> DataFrame:

@@ -66,7 +66,7 @@ def _read_comma_counts(spark: SparkSession, path: str) -> DataFrame:
 
 def corpus_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct lines: ``line_id, doc, line_no, text``."""
-    return _corpus(spark, tables_dir)
+    return load_corpus(spark, _table(tables_dir, "text_lines"), with_line_no=True)
 
 
 def index_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:

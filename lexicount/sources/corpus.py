@@ -27,22 +27,23 @@ def base_name(path: Column) -> Column:
     return F.substring_index(path, "/", -1)
 
 
-def corpus_lines(text_lines: DataFrame) -> DataFrame:
-    """One row per distinct line of a ``text_lines`` table: ``line_id, doc, line_no, text``.
-
-    Loading is at least once, so a line may occur several times as exact
-    copies with one ``line_id``; it counts once.  The deduplication is a
-    hash aggregate on ``line_id`` with a map-side partial step, so copies that
-    sit in one input split never cross the network, and ``line_id`` spreads
-    evenly over the shuffle however skewed the documents are.  Columns that a
-    later step does not read are pruned before the shuffle by Catalyst.
+def corpus_lines(text_lines: DataFrame, with_line_no: bool = True) -> DataFrame:
+    """One row per distinct line of a ``text_lines`` table: ``line_id, doc, [line_no,] text``.
+
+    Loading is at least once, so a line may occur several times, always as
+    exact copies with one ``line_id``; it counts once.  Because copies are
+    equal in every column, the dedup is a ``distinct`` over the columns kept:
+    a hash aggregate with a map-side partial step (copies within one input
+    split never cross the network), spread by a hash of the whole row however
+    skewed the documents are.  Deduplicating on ``line_id`` alone would need
+    ``first()`` over strings, which Spark runs as a sort-based aggregate.
+    Only the columns a caller needs are kept, so the shuffle carries no more.
     """
-    return text_lines.select(
-        "line_id",
-        base_name(F.col("path")).alias("doc"),
-        "line_no",
-        "text",
-    ).dropDuplicates(["line_id"])
+    columns = ["line_id", base_name(F.col("path")).alias("doc")]
+    if with_line_no:
+        columns.append("line_no")
+    columns.append("text")
+    return text_lines.select(*columns).distinct()
 
 
 def load_text_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -50,9 +51,9 @@ def load_text_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def load_corpus(spark: SparkSession, path: str) -> DataFrame:
+def load_corpus(spark: SparkSession, path: str, with_line_no: bool = False) -> DataFrame:
     """Read a ``text_lines`` table and return its distinct lines (see :func:`corpus_lines`)."""
-    return corpus_lines(load_text_lines(spark, path))
+    return corpus_lines(load_text_lines(spark, path), with_line_no)
 
 
 def _decoded_file_path() -> Column:
