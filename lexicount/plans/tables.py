@@ -159,6 +159,11 @@ def approx_vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.approx_vocabulary_size(tokens(_corpus(spark, tables_dir), "index"))
 
 
+def approx_stop_words(spark: SparkSession, tables_dir: str, min_count: int = 4000) -> DataFrame:
+    """Stop words with counts estimated from a sample of lines sized by the error bound."""
+    return counts.approx_stop_words(_corpus(spark, tables_dir), min_count)
+
+
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(doc, n_lines, n_tokens, n_empty)`` per document, index profile."""
     return counts.document_token_counts(_corpus(spark, tables_dir))
