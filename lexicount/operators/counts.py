@@ -39,7 +39,7 @@ def keep_infrequent(counts: DataFrame, max_count: int = 4000) -> DataFrame:
 def stop_words(corpus: DataFrame, min_count: int = 4000, profile: str = "stopword") -> DataFrame:
     """``(word, n)`` for every non-empty word occurring at least ``min_count`` times.
 
-    The threshold is a ``HAVING`` on the final total, after the partial counts
+    The corpus needs only a ``text`` column.  The threshold is a ``HAVING`` on the final total, after the partial counts
     of all tasks are summed, so the rows do not depend on how the input is
     split.
     """

@@ -13,15 +13,19 @@ def raw_tokens(corpus: DataFrame, profile: str = "index", keys: tuple[str, ...]
     return corpus.select(*keys, split_tokens(F.col("text"), profile).alias("raw_tokens"))
 
 
-def tokens(corpus: DataFrame, profile: str = "index") -> DataFrame:
+def tokens(corpus: DataFrame, profile: str = "index", keys: tuple[str, ...] | None = None) -> DataFrame:
     """One ``(doc, word)`` row per token occurrence; ``word`` may be ``""``.
 
     The result is a multiset.  ``explode`` runs as a ``Generate`` node inside
     the scan's codegen stage, and stripping happens on the exploded column so
-    it stays a plain (codegen) ``regexp_replace`` rather than a lambda.
+    it stays a plain (codegen) ``regexp_replace`` rather than a lambda.  The
+    columns carried along are ``keys``, by default ``doc`` when the corpus
+    has one (a corpus without it gives ``word`` rows only).
     """
-    exploded = corpus.select("doc", F.explode(split_tokens(F.col("text"), profile)).alias("raw"))
-    return exploded.select("doc", strip_non_letters(F.col("raw")).alias("word"))
+    if keys is None:
+        keys = ("doc",) if "doc" in corpus.columns else ()
+    exploded = corpus.select(*keys, F.explode(split_tokens(F.col("text"), profile)).alias("raw"))
+    return exploded.select(*keys, strip_non_letters(F.col("raw")).alias("word"))
 
 
 def words(corpus: DataFrame, profile: str = "index") -> DataFrame:

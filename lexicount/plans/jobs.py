@@ -72,7 +72,7 @@ def stop_words_job(
     task pre-sums its counts and the threshold applies to the final total
     only, so partial counts below ``min_count`` still add.
     """
-    result = counts.stop_words(load_corpus(spark, input_path), min_count)
+    result = counts.stop_words(load_corpus(spark, input_path, with_doc=False), min_count)
     write_stop_words(result, output, shards, codec, overwrite)
 
 

@@ -4,9 +4,10 @@ Every function takes ``(spark, tables_dir)``, where ``tables_dir`` holds
 ``text_lines.parquet``, ``count_batches.parquet`` and
 ``result_shards.parquet``, and returns a DataFrame.  Functions that exercise a
 writing job write to a fresh location under the session's checkpoint folder
-and return the rows read back from the written files, or the typed result
-where the text format cannot carry it losslessly (document names may contain
-``,`` and ``#``).
+and return the rows read back from the written files, or, where the text
+format cannot carry a result losslessly (document names may contain ``,`` and
+``#``), the typed result, written once as parquet so the text file and the
+returned rows come from one computation.
 
 ``the corpus`` is the distinct lines of ``text_lines``
 (:func:`lexicount.sources.corpus.corpus_lines`); a document is a file's base
@@ -25,7 +26,7 @@ from lexicount.operators.tokenize import raw_token_words, raw_tokens, tokens
 from lexicount.plans import jobs, upsert
 from lexicount.sources import result_files
 from lexicount.sources.corpus import load_corpus
-from lexicount.sources.locations import fresh_location
+from lexicount.sources.locations import fresh_location, written_table
 from lexicount.sources.text_output import (
     comma_line,
     read_lines,
@@ -44,6 +45,11 @@ def _corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_corpus(spark, _table(tables_dir, "text_lines"))
 
 
+def _words_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct lines without document names, for corpus-wide word counts."""
+    return load_corpus(spark, _table(tables_dir, "text_lines"), with_doc=False)
+
+
 def _shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(_table(tables_dir, "result_shards"))
 
@@ -81,17 +87,17 @@ def stopword_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def split_index_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(line_id, raw_tokens)``: unstripped index-profile tokens of each line."""
-    return raw_tokens(_corpus(spark, tables_dir), "index")
+    return raw_tokens(_words_corpus(spark, tables_dir), "index")
 
 
 def split_stopword_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(line_id, raw_tokens)``: unstripped stop-word-profile tokens of each line."""
-    return raw_tokens(_corpus(spark, tables_dir), "stopword")
+    return raw_tokens(_words_corpus(spark, tables_dir), "stopword")
 
 
 def strip_non_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(raw_token, word, n)``: each distinct raw index token, its word and its occurrences."""
-    return raw_token_words(_corpus(spark, tables_dir), "index")
+    return raw_token_words(_words_corpus(spark, tables_dir), "index")
 
 
 # -- counts -----------------------------------------------------------------
@@ -99,17 +105,17 @@ def strip_non_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(word, n)`` for every non-empty word, index profile, no threshold."""
-    return counts.word_counts(counts.drop_empty_words(tokens(_corpus(spark, tables_dir), "index")))
+    return counts.word_counts(counts.drop_empty_words(tokens(_words_corpus(spark, tables_dir), "index")))
 
 
 def word_counts_stopword_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(word, n)`` for every non-empty word, stop-word profile, no threshold."""
-    return counts.word_counts(counts.drop_empty_words(tokens(_corpus(spark, tables_dir), "stopword")))
+    return counts.word_counts(counts.drop_empty_words(tokens(_words_corpus(spark, tables_dir), "stopword")))
 
 
 def tokenizer_profile_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(word, n_index, n_stopword)`` for words whose totals differ between the profiles."""
-    corpus = _corpus(spark, tables_dir)
+    corpus = _words_corpus(spark, tables_dir)
     by_index = counts.word_counts(counts.drop_empty_words(tokens(corpus, "index")))
     by_stopword = counts.word_counts(counts.drop_empty_words(tokens(corpus, "stopword")))
     return counts.profile_diff(by_index, by_stopword)
@@ -144,7 +150,7 @@ def merged_stop_words(spark: SparkSession, tables_dir: str, min_count: int = 400
 
 def vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(doc, n_distinct)``, the empty word counted; also written as one sorted file."""
-    result = counts.vocabulary_size(tokens(_corpus(spark, tables_dir), "index"))
+    result = written_table(counts.vocabulary_size(tokens(_corpus(spark, tables_dir), "index")), "vocabulary_size_rows")
     jobs.write_vocabulary_size(result, fresh_location(spark, "vocabulary_size"))
     return result
 
@@ -161,7 +167,7 @@ def approx_vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_stop_words(spark: SparkSession, tables_dir: str, min_count: int = 4000) -> DataFrame:
     """Stop words with counts estimated from a sample of lines sized by the error bound."""
-    return counts.approx_stop_words(_corpus(spark, tables_dir), min_count)
+    return counts.approx_stop_words(_words_corpus(spark, tables_dir), min_count)
 
 
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -207,14 +213,14 @@ def stop_words_compressed(spark: SparkSession, tables_dir: str, min_count: int =
 
 def inverted_index(spark: SparkSession, tables_dir: str, max_count: int = 4000) -> DataFrame:
     """``(word, docs)`` for words occurring at most ``max_count`` times; also written as text."""
-    result = index.inverted_index(tokens(_corpus(spark, tables_dir), "index"), max_count)
+    result = written_table(index.inverted_index(tokens(_corpus(spark, tables_dir), "index"), max_count), "inverted_index_rows")
     jobs.write_inverted_index(result, fresh_location(spark, "inverted_index"))
     return result
 
 
 def frequency_index(spark: SparkSession, tables_dir: str, max_count: int = 4000) -> DataFrame:
     """``(word, postings)`` for words occurring at most ``max_count`` times; also written as text."""
-    result = index.frequency_index(tokens(_corpus(spark, tables_dir), "index"), max_count)
+    result = written_table(index.frequency_index(tokens(_corpus(spark, tables_dir), "index"), max_count), "frequency_index_rows")
     jobs.write_frequency_index(result, fresh_location(spark, "frequency_index"))
     return result
 

@@ -27,8 +27,8 @@ def base_name(path: Column) -> Column:
     return F.substring_index(path, "/", -1)
 
 
-def corpus_lines(text_lines: DataFrame, with_line_no: bool = True) -> DataFrame:
-    """One row per distinct line of a ``text_lines`` table: ``line_id, doc, [line_no,] text``.
+def corpus_lines(text_lines: DataFrame, with_line_no: bool = True, with_doc: bool = True) -> DataFrame:
+    """One row per distinct line of a ``text_lines`` table: ``line_id, [doc,] [line_no,] text``.
 
     Loading is at least once, so a line may occur several times, always as
     exact copies with one ``line_id``; it counts once.  Because copies are
@@ -37,9 +37,12 @@ def corpus_lines(text_lines: DataFrame, with_line_no: bool = True) -> DataFrame:
     split never cross the network), spread by a hash of the whole row however
     skewed the documents are.  Deduplicating on ``line_id`` alone would need
     ``first()`` over strings, which Spark runs as a sort-based aggregate.
-    Only the columns a caller needs are kept, so the shuffle carries no more.
+    Only the columns a caller needs are kept, so the shuffle carries no more:
+    corpus-wide word counts need neither the document nor the line number.
     """
-    columns = ["line_id", base_name(F.col("path")).alias("doc")]
+    columns = ["line_id"]
+    if with_doc:
+        columns.append(base_name(F.col("path")).alias("doc"))
     if with_line_no:
         columns.append("line_no")
     columns.append("text")
@@ -51,9 +54,9 @@ def load_text_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def load_corpus(spark: SparkSession, path: str, with_line_no: bool = False) -> DataFrame:
+def load_corpus(spark: SparkSession, path: str, with_line_no: bool = False, with_doc: bool = True) -> DataFrame:
     """Read a ``text_lines`` table and return its distinct lines (see :func:`corpus_lines`)."""
-    return corpus_lines(load_text_lines(spark, path), with_line_no)
+    return corpus_lines(load_text_lines(spark, path), with_line_no, with_doc)
 
 
 def _decoded_file_path() -> Column:
