@@ -33,7 +33,7 @@ from lexicount.operators import counts, index
 from lexicount.operators.tokenize import tokens
 from lexicount.sources.corpus import load_corpus, read_folder
 from lexicount.sources.result_files import merge_shards, shard_line_key
-from lexicount.sources.text_output import comma_line, tab_line, write_lines
+from lexicount.sources.text_output import comma_line, read_lines, tab_line, write_lines
 
 
 def write_stop_words(result: DataFrame, output: str, shards: int = 10, codec: str | None = None, overwrite: bool = False) -> None:
@@ -153,3 +153,16 @@ def merge_shards_job(spark: SparkSession, input_path: str, output: str, overwrit
     )
     laid_out.write.mode("overwrite" if overwrite else "errorifexists").partitionBy("run_id").text(output)
     return merged
+
+
+def merge_output_folder(spark: SparkSession, source: str, output: str, separator: str = ",", overwrite: bool = False) -> None:
+    """Compact the shard files of an output folder into one file ordered by key bytes.
+
+    The key of a line is its text before the first ``separator`` (``,`` for
+    stop words, a tab for the indexes and vocabulary sizes).  Compressed
+    shards are read transparently; the sort is distributed and only the final
+    write is one task.
+    """
+    lines = read_lines(spark, source)
+    keyed = lines.withColumn("_key", F.substring_index(F.col("line"), separator, 1))
+    write_lines(keyed, output, F.col("line"), "_key", 1, None, overwrite)

@@ -138,3 +138,16 @@ def test_with_position_is_gap_free_byte_order(spark):
     ordered = [r["word"] for r in sorted(rows, key=lambda r: r["position"])]
     assert ordered == sorted(["b", "a", "Z", "é", "aa", "10", "2"], key=lambda w: w.encode())
     assert sorted(r["position"] for r in rows) == list(range(1, 8))
+
+
+def test_merge_output_folder(spark, tmp_path):
+    from lexicount.plans.jobs import merge_output_folder
+
+    words = spark.range(0, 300).select(F.concat(F.lit("w"), F.col("id").cast("string")).alias("word"), F.col("id").alias("n"))
+    sharded = str(tmp_path / "sharded")
+    write_lines(words, sharded, comma_line(F.col("word"), F.col("n")), "word", shards=5, codec="snappy")
+    merged = str(tmp_path / "merged")
+    merge_output_folder(spark, sharded, merged)
+    assert len([f for f in os.listdir(merged) if f.startswith("part-")]) == 1
+    lines = [r["line"] for r in read_shard_lines(spark, merged).orderBy("line_no").collect()]
+    assert lines == sorted((f"w{i},{i}" for i in range(300)), key=lambda s: s.split(",")[0].encode())
