@@ -31,7 +31,6 @@ from lexicount.sources.text_output import (
     comma_line,
     read_lines,
     read_shard_lines,
-    tab_line,
     with_position,
     write_lines,
 )
