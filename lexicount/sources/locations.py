@@ -2,8 +2,8 @@
 
 Scratch data lives under the folder the cluster names in
 ``spark.checkpoint.dir``, a shared file system every executor can reach.  The
-setting is read from the session; only when it is unset (a local session, a
-test) does the library create a folder of its own and register it.
+setting is read from the session; only when it is unset in a local session
+(a test) does the library create a folder of its own and register it.
 """
 
 from __future__ import annotations
@@ -15,13 +15,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, setting a local one only when none is configured."""
+    """The session's checkpoint folder.
+
+    When none is configured, a local session (``local[...]`` master, as in
+    tests) gets a temporary folder of its own; any other session raises,
+    since a folder on one machine's disk is not reachable from the others.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on a shared file system")
         configured = tempfile.mkdtemp(prefix="lexicount-checkpoint-")
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")
