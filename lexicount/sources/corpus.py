@@ -31,14 +31,16 @@ def corpus_lines(text_lines: DataFrame, with_line_no: bool = True, with_doc: boo
     """One row per distinct line of a ``text_lines`` table: ``line_id, [doc,] [line_no,] text``.
 
     Loading is at least once, so a line may occur several times, always as
-    exact copies with one ``line_id``; it counts once.  Because copies are
-    equal in every column, the dedup is a ``distinct`` over the columns kept:
-    a hash aggregate with a map-side partial step (copies within one input
-    split never cross the network), spread by a hash of the whole row however
-    skewed the documents are.  Deduplicating on ``line_id`` alone would need
-    ``first()`` over strings, which Spark runs as a sort-based aggregate.
-    Only the columns a caller needs are kept, so the shuffle carries no more:
-    corpus-wide word counts need neither the document nor the line number.
+    exact copies with one ``line_id``; it counts once.  The rows are
+    hash-partitioned on ``line_id``, which brings the copies of a line
+    together and spreads the work evenly however skewed the documents are,
+    and each partition then keeps distinct rows with a hash aggregate.
+    Copies are rare, so a map-side partial dedup (what a plain ``distinct``
+    adds) would build a hash table over almost all text for little gain; and
+    deduplicating on ``line_id`` alone would need ``first()`` over strings,
+    which Spark runs as a sort-based aggregate.  Only the columns a caller
+    needs are kept, so the shuffle carries no more: corpus-wide word counts
+    need neither the document nor the line number.
     """
     columns = ["line_id"]
     if with_doc:
@@ -46,7 +48,7 @@ def corpus_lines(text_lines: DataFrame, with_line_no: bool = True, with_doc: boo
     if with_line_no:
         columns.append("line_no")
     columns.append("text")
-    return text_lines.select(*columns).distinct()
+    return text_lines.select(*columns).repartition("line_id").distinct()
 
 
 def load_text_lines(spark: SparkSession, path: str) -> DataFrame:

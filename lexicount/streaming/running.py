@@ -107,14 +107,20 @@ def upsert_each_batch(result: DataFrame, table: VersionedTable, keys: list[str],
     """Start a query that upserts each micro-batch's changed rows into ``table``.
 
     The micro-batch id labels the version, so a micro-batch replayed after a
-    failure is recognised and not applied twice.
+    failure is recognised and not applied twice.  The upsert reads the batch
+    twice (its keys and its rows), so the batch is persisted for the call
+    rather than recomputed through the stateful operators.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"
         if label in table.committed_labels():
             return
-        table.upsert(batch, keys, label)
+        batch.persist()
+        try:
+            table.upsert(batch, keys, label)
+        finally:
+            batch.unpersist()
 
     return (
         result.writeStream.outputMode("update")
