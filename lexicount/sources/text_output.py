@@ -91,8 +91,10 @@ def with_position(df: DataFrame, order_by: list[str], name: str = "position") ->
     ``monotonically_increasing_id`` (partition index in the high bits, row
     index within the partition in the low bits) and checkpointed so the ids
     are fixed.  Per-partition row counts (one row per partition) become
-    offsets, which are joined back by partition index.  The order columns must
-    identify a row, otherwise ties get an arbitrary but gap-free order.
+    offsets, which are joined back by partition index; the running sum over
+    them is the only unpartitioned window, and it sees one row per partition.
+    The order columns must identify a row, otherwise ties get an arbitrary
+    but gap-free order.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
