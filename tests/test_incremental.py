@@ -48,9 +48,9 @@ def test_index_upsert_matches_batch_and_is_idempotent(spark, tmp_path):
     batch = index.frequency_index(tokens(load_corpus(spark, table)), max_count=2)
     assert index_rows(upsert.stored_frequency_index(store)) == index_rows(batch)
     assert "cat" not in {r["word"] for r in upsert.stored_frequency_index(store).collect()}
-    versions = store.table.latest_version()
+    versions = store.totals.latest_version()
     again = upsert.index_upsert(spark, table, store_root, max_count=2)
-    assert again.table.latest_version() == versions
+    assert again.totals.latest_version() == versions
     inv = sorted((r["word"], list(r["docs"])) for r in upsert.stored_inverted_index(again).collect())
     assert inv == sorted((w, [d for d, _ in ps]) for w, ps in index_rows(batch))
 
