@@ -32,7 +32,13 @@ STOPWORD_TOKEN_PATTERN = r"""[^ "&#()\t\n\r\f,.:;?!\[\]'*\-09]+"""
 # Characters a word keeps after stripping.
 NON_LETTER_PATTERN = "[^a-z]"
 
+# Raw tokens that strip to the empty word: maximal runs of non-delimiters
+# holding no a-z letter (no non-delimiter directly before or after the run).
+INDEX_EMPTY_TOKEN_PATTERN = r"""(?<![^ "&#()\t\n\r\f,.:;?!\[\]'*\-])[^ "&#()\t\n\r\f,.:;?!\[\]'*\-a-z]+(?![^ "&#()\t\n\r\f,.:;?!\[\]'*\-])"""
+STOPWORD_EMPTY_TOKEN_PATTERN = r"""(?<![^ "&#()\t\n\r\f,.:;?!\[\]'*\-09])[^ "&#()\t\n\r\f,.:;?!\[\]'*\-09a-z]+(?![^ "&#()\t\n\r\f,.:;?!\[\]'*\-09])"""
+
 PROFILES = {"index": INDEX_TOKEN_PATTERN, "stopword": STOPWORD_TOKEN_PATTERN}
+EMPTY_TOKEN_PATTERNS = {"index": INDEX_EMPTY_TOKEN_PATTERN, "stopword": STOPWORD_EMPTY_TOKEN_PATTERN}
 
 
 def token_pattern(profile: str) -> str:
@@ -64,19 +70,21 @@ def strip_non_letters(token: Column) -> Column:
     return F.regexp_replace(token, NON_LETTER_PATTERN, "")
 
 
-def is_empty_word(token: Column) -> Column:
-    """True when a raw (lowercased) token strips to the empty word."""
-    return ~token.rlike("[a-z]")
-
-
 def count_tokens(text: Column, profile: str = "index") -> Column:
     """Number of raw tokens in a line (0 for null text), without exploding it."""
     return F.size(split_tokens(text, profile)).cast("long")
 
 
 def count_empty_tokens(text: Column, profile: str = "index") -> Column:
-    """Number of raw tokens in a line that strip to the empty word."""
-    return F.size(F.filter(split_tokens(text, profile), is_empty_word)).cast("long")
+    """Number of raw tokens in a line that strip to the empty word.
+
+    Counted with one regex over the line rather than a lambda over its
+    tokens, so the expression stays inside whole-stage codegen.
+    """
+    if profile not in EMPTY_TOKEN_PATTERNS:
+        token_pattern(profile)
+    empty = F.regexp_extract_all(lowercase(text), F.lit(EMPTY_TOKEN_PATTERNS[profile]), 0)
+    return F.coalesce(F.size(empty), F.lit(0)).cast("long")
 
 
 def render_postings(docs: Column) -> Column:
