@@ -32,7 +32,8 @@ from lexicount.functions.tokens import render_frequency_postings, render_posting
 from lexicount.operators import counts, index
 from lexicount.operators.tokenize import tokens
 from lexicount.sources.corpus import load_corpus, read_folder
-from lexicount.sources.result_files import merge_shards, shard_line_key
+from lexicount.sources.locations import written_table
+from lexicount.sources.result_files import merge_shards
 from lexicount.sources.text_output import comma_line, read_lines, tab_line, write_lines
 
 
@@ -140,15 +141,15 @@ def folder_vocabulary_size_job(spark: SparkSession, folder: str, output: str, ov
 def merge_shards_job(spark: SparkSession, input_path: str, output: str, overwrite: bool = False) -> DataFrame:
     """Compact each run of a ``result_shards`` table into one file, ``output/run_id=<id>/``.
 
-    Each run's lines go to one task (hash-partitioned by ``run_id``), sorted
-    by key bytes then line bytes; runs are written in parallel.  Returns the
-    ranked lines ``(run_id, kind, position, line)``.
+    Lines are ranked per run (by key bytes, then line bytes) once and kept as
+    a written table; each run's lines then go to one task (hash-partitioned
+    by ``run_id``) and are written in rank order, runs in parallel.  Returns
+    the ranked lines ``(run_id, kind, position, line)``.
     """
-    merged = merge_shards(spark.read.parquet(input_path))
+    merged = written_table(merge_shards(spark.read.parquet(input_path)), "merged_shard_lines")
     laid_out = (
-        merged.withColumn("_key", shard_line_key(F.col("kind"), F.col("line")))
-        .repartition("run_id")
-        .sortWithinPartitions("run_id", "_key", "line")
+        merged.repartition("run_id")
+        .sortWithinPartitions("run_id", "position")
         .select("run_id", F.col("line").alias("value"))
     )
     laid_out.write.mode("overwrite" if overwrite else "errorifexists").partitionBy("run_id").text(output)

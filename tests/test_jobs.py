@@ -89,5 +89,10 @@ def test_merge_shards_job_writes_one_file_per_run(spark, data_dir, tmp_path):
     runs = {r["run_id"] for r in ranked.select("run_id").distinct().collect()}
     folders = [d for d in os.listdir(out) if d.startswith("run_id=")]
     assert {int(d.split("=")[1]) for d in folders} == runs
+    ranked_lines = {}
+    for r in ranked.collect():
+        ranked_lines.setdefault(r["run_id"], []).append((r["position"], r["line"]))
     for d in folders:
         assert len(part_files(os.path.join(out, d))) == 1
+        written = [r["line"] for r in read_shard_lines(spark, os.path.join(out, d)).orderBy("line_no").collect()]
+        assert written == [line for _, line in sorted(ranked_lines[int(d.split("=")[1])])]
