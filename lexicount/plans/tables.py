@@ -306,6 +306,11 @@ def read_frequency_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result_files.parse_frequency_index(_shards(spark, tables_dir))[0]
 
 
+def rejected_shard_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Malformed non-blank shard lines of every kind: ``run_id, kind, shard, line_no, line``."""
+    return result_files.rejected_lines(_shards(spark, tables_dir))
+
+
 def merge_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each run's shards compacted into one file; returns ``(run_id, kind, position, line)``."""
     return jobs.merge_shards_job(spark, _table(tables_dir, "result_shards"), fresh_location(spark, "merge_shards"))

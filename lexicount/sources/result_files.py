@@ -150,3 +150,22 @@ def merge_shards(shards: DataFrame) -> DataFrame:
     rows = rows.where(_not_blank(F.col("line"))).withColumn("_key", shard_line_key(F.col("kind"), F.col("line")))
     w = Window.partitionBy("run_id").orderBy("_key", "line")
     return rows.select("run_id", "kind", F.row_number().over(w).cast("long").alias("position"), "line")
+
+
+def rejected_lines(shards: DataFrame) -> DataFrame:
+    """The malformed non-blank lines of every kind, as set aside by the four readers.
+
+    Columns ``run_id, kind, shard, line_no, line`` (the line without a
+    trailing CR); copies of a line appear once.
+    """
+    parsers = {
+        "stop_words": parse_stop_words,
+        "vocabulary_size": parse_vocabulary_size,
+        "inverted_index": parse_inverted_index,
+        "frequency_index": parse_frequency_index,
+    }
+    parts = [parse(shards, kind)[1].select("run_id", F.lit(kind).alias("kind"), "shard", "line_no", "line") for kind, parse in parsers.items()]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

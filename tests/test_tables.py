@@ -40,6 +40,7 @@ COMPARED = [
     "read_inverted_index",
     "read_frequency_index",
     "merge_shards",
+    "rejected_shard_lines",
 ]
 
 
