@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexicount.functions.tokens import count_empty_tokens, count_tokens
-from lexicount.operators.tokenize import tokens
+from lexicount.operators.tokenize import tokens, words
 
 
 def drop_empty_words(df: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def stop_words(corpus: DataFrame, min_count: int = 4000, profile: str = "stopwor
     of all tasks are summed, so the rows do not depend on how the input is
     split.
     """
-    return keep_frequent(word_counts(drop_empty_words(tokens(corpus, profile))), min_count)
+    return keep_frequent(word_counts(words(corpus, profile, keys=())), min_count)
 
 
 def term_frequencies(token_rows: DataFrame) -> DataFrame:
@@ -217,6 +217,6 @@ def approx_stop_words(corpus: DataFrame, min_count: int = 4000, rel_error: float
     if p < 1.0:
         bucket = F.pmod(F.xxhash64("line_id"), F.lit(1 << 30))
         sampled = corpus.where(bucket < F.lit(int(p * (1 << 30))))
-    counted = word_counts(drop_empty_words(tokens(sampled, "stopword")))
+    counted = word_counts(words(sampled, "stopword", keys=()))
     scaled = counted.select("word", F.round(F.col("n") / F.lit(p)).cast("long").alias("n"))
     return scaled.where(F.col("n") >= F.lit(min_count))

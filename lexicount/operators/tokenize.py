@@ -28,9 +28,18 @@ def tokens(corpus: DataFrame, profile: str = "index", keys: tuple[str, ...] | No
     return exploded.select(*keys, strip_non_letters(F.col("raw")).alias("word"))
 
 
-def words(corpus: DataFrame, profile: str = "index") -> DataFrame:
-    """Token occurrences without the empty word."""
-    return tokens(corpus, profile).where(F.col("word") != "")
+def words(corpus: DataFrame, profile: str = "index", keys: tuple[str, ...] | None = None) -> DataFrame:
+    """Token occurrences without the empty word, as ``tokens`` gives them otherwise.
+
+    Raw tokens without an ``a``-``z`` letter are dropped before stripping,
+    with one cheap ``rlike`` per token; filtering the stripped word instead
+    would be pushed below the projection and strip every token twice.
+    """
+    if keys is None:
+        keys = ("doc",) if "doc" in corpus.columns else ()
+    exploded = corpus.select(*keys, F.explode(split_tokens(F.col("text"), profile)).alias("raw"))
+    kept = exploded.where(F.col("raw").rlike("[a-z]"))
+    return kept.select(*keys, strip_non_letters(F.col("raw")).alias("word"))
 
 
 def raw_token_words(corpus: DataFrame, profile: str = "index") -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexicount.operators import counts, index
-from lexicount.operators.tokenize import raw_token_words, raw_tokens, tokens
+from lexicount.operators.tokenize import raw_token_words, raw_tokens, tokens, words
 from lexicount.plans import jobs, upsert
 from lexicount.sources import result_files
 from lexicount.sources.corpus import load_corpus
@@ -104,19 +104,19 @@ def strip_non_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(word, n)`` for every non-empty word, index profile, no threshold."""
-    return counts.word_counts(counts.drop_empty_words(tokens(_words_corpus(spark, tables_dir), "index")))
+    return counts.word_counts(words(_words_corpus(spark, tables_dir), "index"))
 
 
 def word_counts_stopword_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(word, n)`` for every non-empty word, stop-word profile, no threshold."""
-    return counts.word_counts(counts.drop_empty_words(tokens(_words_corpus(spark, tables_dir), "stopword")))
+    return counts.word_counts(words(_words_corpus(spark, tables_dir), "stopword"))
 
 
 def tokenizer_profile_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(word, n_index, n_stopword)`` for words whose totals differ between the profiles."""
     corpus = _words_corpus(spark, tables_dir)
-    by_index = counts.word_counts(counts.drop_empty_words(tokens(corpus, "index")))
-    by_stopword = counts.word_counts(counts.drop_empty_words(tokens(corpus, "stopword")))
+    by_index = counts.word_counts(words(corpus, "index"))
+    by_stopword = counts.word_counts(words(corpus, "stopword"))
     return counts.profile_diff(by_index, by_stopword)
 
 

@@ -25,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexicount.operators.tokenize import tokens
+from lexicount.operators.tokenize import tokens, words
 from lexicount.sources.corpus import TEXT_LINES_SCHEMA, base_name, folder_line_columns, visible_files
 from lexicount.streaming.store import VersionedTable
 
@@ -43,8 +43,8 @@ def distinct_lines(lines: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
 
 def running_word_counts(lines: DataFrame, profile: str = "index", delay: str = DEFAULT_DELAY) -> DataFrame:
     """Running ``(word, n)`` totals of non-empty words; emit with ``update`` or ``complete`` mode."""
-    words = tokens(distinct_lines(lines, delay), profile).where(F.col("word") != "")
-    return words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    found = words(distinct_lines(lines, delay), profile, keys=())
+    return found.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
 def running_stop_words(lines: DataFrame, min_count: int = 4000, delay: str = DEFAULT_DELAY) -> DataFrame:
@@ -89,8 +89,8 @@ def folder_lines(spark: SparkSession, folder: str, max_files_per_trigger: int |
 
 def running_folder_stop_words(spark: SparkSession, folder: str, min_count: int = 4000) -> DataFrame:
     """Running stop words over a watched folder; every file counts once."""
-    words = tokens(folder_lines(spark, folder), "stopword").where(F.col("word") != "")
-    counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    found = words(folder_lines(spark, folder), "stopword", keys=())
+    counts = found.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     return counts.where(F.col("n") >= F.lit(min_count))
 
 
