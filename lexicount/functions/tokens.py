@@ -37,7 +37,15 @@ NON_LETTER_PATTERN = "[^a-z]"
 INDEX_EMPTY_TOKEN_PATTERN = r"""(?<![^ "&#()\t\n\r\f,.:;?!\[\]'*\-])[^ "&#()\t\n\r\f,.:;?!\[\]'*\-a-z]+(?![^ "&#()\t\n\r\f,.:;?!\[\]'*\-])"""
 STOPWORD_EMPTY_TOKEN_PATTERN = r"""(?<![^ "&#()\t\n\r\f,.:;?!\[\]'*\-09])[^ "&#()\t\n\r\f,.:;?!\[\]'*\-09a-z]+(?![^ "&#()\t\n\r\f,.:;?!\[\]'*\-09])"""
 
+# Characters that are neither a delimiter nor a-z.  Deleting them from a
+# lowercased line turns every raw token into its word in place (delimiters
+# stay, so tokens never merge), and the non-empty words are then the runs of
+# a-z: one replace and one extract per line instead of a replace per token.
+INDEX_NOISE_PATTERN = r"""[^a-z "&#()\t\n\r\f,.:;?!\[\]'*\-]"""
+STOPWORD_NOISE_PATTERN = r"""[^a-z "&#()\t\n\r\f,.:;?!\[\]'*\-09]"""
+
 PROFILES = {"index": INDEX_TOKEN_PATTERN, "stopword": STOPWORD_TOKEN_PATTERN}
+NOISE_PATTERNS = {"index": INDEX_NOISE_PATTERN, "stopword": STOPWORD_NOISE_PATTERN}
 EMPTY_TOKEN_PATTERNS = {"index": INDEX_EMPTY_TOKEN_PATTERN, "stopword": STOPWORD_EMPTY_TOKEN_PATTERN}
 
 
@@ -65,6 +73,13 @@ def split_tokens(text: Column, profile: str = "index") -> Column:
     return F.coalesce(raw, F.array().cast("array<string>"))
 
 
+def nonempty_words(text: Column, profile: str = "index") -> Column:
+    """The non-empty words of a line in order: its tokens stripped, empty words left out."""
+    token_pattern(profile)
+    letters = F.regexp_replace(lowercase(text), NOISE_PATTERNS[profile], "")
+    return F.coalesce(F.regexp_extract_all(letters, F.lit("[a-z]+"), 0), F.array().cast("array<string>"))
+
+
 def strip_non_letters(token: Column) -> Column:
     """Delete every character outside ``a``-``z``; the result may be ``""``."""
     return F.regexp_replace(token, NON_LETTER_PATTERN, "")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexicount.functions.tokens import split_tokens, strip_non_letters
+from lexicount.functions.tokens import nonempty_words, split_tokens, strip_non_letters
 
 
 def raw_tokens(corpus: DataFrame, profile: str = "index", keys: tuple[str, ...] = ("line_id",)) -> DataFrame:
@@ -31,15 +31,13 @@ def tokens(corpus: DataFrame, profile: str = "index", keys: tuple[str, ...] | No
 def words(corpus: DataFrame, profile: str = "index", keys: tuple[str, ...] | None = None) -> DataFrame:
     """Token occurrences without the empty word, as ``tokens`` gives them otherwise.
 
-    Raw tokens without an ``a``-``z`` letter are dropped before stripping,
-    with one cheap ``rlike`` per token; filtering the stripped word instead
-    would be pushed below the projection and strip every token twice.
+    Built from :func:`~lexicount.functions.tokens.nonempty_words`: the line is
+    cleaned once and its runs of letters exploded, so no expression runs per
+    token and the empty word never appears.
     """
     if keys is None:
         keys = ("doc",) if "doc" in corpus.columns else ()
-    exploded = corpus.select(*keys, F.explode(split_tokens(F.col("text"), profile)).alias("raw"))
-    kept = exploded.where(F.col("raw").rlike("[a-z]"))
-    return kept.select(*keys, strip_non_letters(F.col("raw")).alias("word"))
+    return corpus.select(*keys, F.explode(nonempty_words(F.col("text"), profile)).alias("word"))
 
 
 def raw_token_words(corpus: DataFrame, profile: str = "index") -> DataFrame:

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from lexicount.functions.tokens import render_frequency_postings, render_postings
 from lexicount.operators import counts, index
-from lexicount.operators.tokenize import tokens
+from lexicount.operators.tokenize import tokens, words
 from lexicount.sources.corpus import load_corpus, read_folder
 from lexicount.sources.locations import written_table
 from lexicount.sources.result_files import merge_shards
@@ -94,13 +94,13 @@ def stop_words_compressed_job(spark: SparkSession, input_path: str, output: str,
 
 def inverted_index_job(spark: SparkSession, input_path: str, output: str, max_count: int = 4000, overwrite: bool = False) -> None:
     """Inverted index of a ``text_lines`` table for words occurring at most ``max_count`` times."""
-    result = index.inverted_index(tokens(load_corpus(spark, input_path), "index"), max_count)
+    result = index.inverted_index(words(load_corpus(spark, input_path), "index"), max_count)
     write_inverted_index(result, output, overwrite)
 
 
 def frequency_index_job(spark: SparkSession, input_path: str, output: str, max_count: int = 4000, overwrite: bool = False) -> None:
     """Frequency index of a ``text_lines`` table for words occurring at most ``max_count`` times."""
-    result = index.frequency_index(tokens(load_corpus(spark, input_path), "index"), max_count)
+    result = index.frequency_index(words(load_corpus(spark, input_path), "index"), max_count)
     write_frequency_index(result, output, overwrite)
 
 
@@ -125,12 +125,12 @@ def folder_stop_words_job(
 
 def folder_inverted_index_job(spark: SparkSession, folder: str, output: str, max_count: int = 4000, overwrite: bool = False) -> None:
     """Inverted index of a folder of text files, one file sorted by word."""
-    write_inverted_index(index.inverted_index(tokens(read_folder(spark, folder), "index"), max_count), output, overwrite)
+    write_inverted_index(index.inverted_index(words(read_folder(spark, folder), "index"), max_count), output, overwrite)
 
 
 def folder_frequency_index_job(spark: SparkSession, folder: str, output: str, max_count: int = 4000, overwrite: bool = False) -> None:
     """Frequency index of a folder of text files, one file sorted by word."""
-    write_frequency_index(index.frequency_index(tokens(read_folder(spark, folder), "index"), max_count), output, overwrite)
+    write_frequency_index(index.frequency_index(words(read_folder(spark, folder), "index"), max_count), output, overwrite)
 
 
 def folder_vocabulary_size_job(spark: SparkSession, folder: str, output: str, overwrite: bool = False) -> None:

@@ -122,17 +122,17 @@ def tokenizer_profile_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def term_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(word, doc, tf)`` for every non-empty word and document containing it."""
-    return counts.term_frequencies(tokens(_corpus(spark, tables_dir), "index"))
+    return counts.term_frequencies(words(_corpus(spark, tables_dir), "index"))
 
 
 def document_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(word, n_docs, n)`` for every non-empty word."""
-    return counts.document_frequencies(counts.term_frequencies(tokens(_corpus(spark, tables_dir), "index")))
+    return counts.document_frequencies(counts.term_frequencies(words(_corpus(spark, tables_dir), "index")))
 
 
 def document_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(word, docs)`` for every non-empty word, with no frequency cutoff."""
-    return index.document_sets(tokens(_corpus(spark, tables_dir), "index"))
+    return index.document_sets(words(_corpus(spark, tables_dir), "index"))
 
 
 def merge_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -156,7 +156,7 @@ def vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def vocabulary_size_nonempty(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(doc, n_distinct)`` counting only non-empty words."""
-    return counts.vocabulary_size(tokens(_corpus(spark, tables_dir), "index"), count_empty=False)
+    return counts.vocabulary_size(words(_corpus(spark, tables_dir), "index"), count_empty=False)
 
 
 def approx_vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -212,26 +212,26 @@ def stop_words_compressed(spark: SparkSession, tables_dir: str, min_count: int =
 
 def inverted_index(spark: SparkSession, tables_dir: str, max_count: int = 4000) -> DataFrame:
     """``(word, docs)`` for words occurring at most ``max_count`` times; also written as text."""
-    result = written_table(index.inverted_index(tokens(_corpus(spark, tables_dir), "index"), max_count), "inverted_index_rows")
+    result = written_table(index.inverted_index(words(_corpus(spark, tables_dir), "index"), max_count), "inverted_index_rows")
     jobs.write_inverted_index(result, fresh_location(spark, "inverted_index"))
     return result
 
 
 def frequency_index(spark: SparkSession, tables_dir: str, max_count: int = 4000) -> DataFrame:
     """``(word, postings)`` for words occurring at most ``max_count`` times; also written as text."""
-    result = written_table(index.frequency_index(tokens(_corpus(spark, tables_dir), "index"), max_count), "frequency_index_rows")
+    result = written_table(index.frequency_index(words(_corpus(spark, tables_dir), "index"), max_count), "frequency_index_rows")
     jobs.write_frequency_index(result, fresh_location(spark, "frequency_index"))
     return result
 
 
 def format_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inverted index with ``docs`` rendered as ``doc1,doc2``."""
-    return index.format_postings(index.inverted_index(tokens(_corpus(spark, tables_dir), "index")))
+    return index.format_postings(index.inverted_index(words(_corpus(spark, tables_dir), "index")))
 
 
 def format_frequency_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frequency index with postings rendered as ``doc1#3,doc2#1``."""
-    return index.format_frequency_postings(index.frequency_index(tokens(_corpus(spark, tables_dir), "index")))
+    return index.format_frequency_postings(index.frequency_index(words(_corpus(spark, tables_dir), "index")))
 
 
 # -- writers ------------------------------------------------------------------
@@ -248,7 +248,7 @@ def write_comma_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_tab_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frequency index written as ``word<TAB>doc#tf,...`` lines and read back as ``line``."""
     out = fresh_location(spark, "write_tab_text")
-    jobs.write_frequency_index(index.frequency_index(tokens(_corpus(spark, tables_dir), "index")), out)
+    jobs.write_frequency_index(index.frequency_index(words(_corpus(spark, tables_dir), "index")), out)
     return read_lines(spark, out)
 
 

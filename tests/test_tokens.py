@@ -75,3 +75,27 @@ def test_rendering(spark):
 def test_unknown_profile():
     with pytest.raises(ValueError):
         token_pattern("nope")
+
+
+@pytest.mark.parametrize("text,index_words,stopword_words", CASES)
+def test_nonempty_words_are_tokens_without_empty_words(spark, text, index_words, stopword_words):
+    from lexicount.functions.tokens import nonempty_words
+
+    df = spark.createDataFrame([(text,)], "text string")
+    row = df.select(nonempty_words(F.col("text"), "index").alias("i"), nonempty_words(F.col("text"), "stopword").alias("s")).collect()[0]
+    assert list(row["i"]) == [w for w in index_words if w]
+    assert list(row["s"]) == [w for w in stopword_words if w]
+
+
+def test_words_equal_tokens_without_empty_words_on_a_table(spark, data_dir):
+    from collections import Counter
+
+    from lexicount.operators.counts import drop_empty_words
+    from lexicount.operators.tokenize import tokens, words
+    from lexicount.sources.corpus import load_corpus
+
+    corpus = load_corpus(spark, f"{data_dir}/sf0.001/text_lines.parquet")
+    for profile in ("index", "stopword"):
+        a = Counter(tuple(r) for r in words(corpus, profile).collect())
+        b = Counter(tuple(r) for r in drop_empty_words(tokens(corpus, profile)).collect())
+        assert a == b
