@@ -3,7 +3,7 @@
 Each job takes an input location and an output location, fails if the output
 location already exists (unless ``overwrite``), and writes headerless,
 unquoted lines.  Thresholds, shard counts and codecs are parameters; the
-defaults are the classic settings of each job.
+defaults are a threshold of 4000, ten shards for stop words and one file otherwise.
 
 ========================  =====================  ==================================
 Job                       Line                   Layout
