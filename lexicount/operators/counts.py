@@ -141,23 +141,25 @@ def corpus_statistics(corpus: DataFrame) -> DataFrame:
 
     Columns: ``n_documents, n_lines, n_null_lines, n_tokens_index,
     n_tokens_stopword, n_words_index, n_words_stopword, max_word_count``.
-    Three aggregates (lines, index-profile word totals, stop-word-profile word
-    totals) each reduce to one row; the rows are combined by a union and a
-    final single-row aggregate, without any join.  The corpus must hold one
-    row per distinct line.
+    Three aggregates each reduce to one row: lines (with token totals from
+    per-line token counts, nothing exploded) and the distinct non-empty words
+    of each profile.  The rows are combined by a union and a final single-row
+    aggregate, without any join.  The corpus must hold one row per distinct
+    line.
     """
     lines = corpus.agg(
         F.count_distinct("doc").alias("n_documents"),
         F.count(F.lit(1)).alias("n_lines"),
         F.count(F.when(F.col("text").isNull(), 1)).alias("n_null_lines"),
+        F.sum(count_tokens(F.col("text"), "index")).cast("long").alias("n_tokens_index"),
+        F.sum(count_tokens(F.col("text"), "stopword")).cast("long").alias("n_tokens_stopword"),
     )
 
     def profile_stats(profile: str) -> DataFrame:
-        counts = word_counts(tokens(corpus, profile))
-        return counts.agg(
-            F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n_tokens"),
-            F.count(F.when(F.col("word") != "", 1)).alias("n_words"),
-            F.coalesce(F.max(F.when(F.col("word") != "", F.col("n"))), F.lit(0)).cast("long").alias("max_n"),
+        totals = word_counts(words(corpus, profile, keys=()))
+        return totals.agg(
+            F.count(F.lit(1)).alias("n_words"),
+            F.coalesce(F.max("n"), F.lit(0)).cast("long").alias("max_n"),
         )
 
     idx = profile_stats("index")
@@ -171,9 +173,18 @@ def corpus_statistics(corpus: DataFrame) -> DataFrame:
         ).select("mv.m", "mv.v")
 
     rows = (
-        measures(lines, {"n_documents": "n_documents", "n_lines": "n_lines", "n_null_lines": "n_null_lines"})
-        .unionByName(measures(idx, {"n_tokens": "n_tokens_index", "n_words": "n_words_index", "max_n": "max_word_count"}))
-        .unionByName(measures(stp, {"n_tokens": "n_tokens_stopword", "n_words": "n_words_stopword"}))
+        measures(
+            lines,
+            {
+                "n_documents": "n_documents",
+                "n_lines": "n_lines",
+                "n_null_lines": "n_null_lines",
+                "n_tokens_index": "n_tokens_index",
+                "n_tokens_stopword": "n_tokens_stopword",
+            },
+        )
+        .unionByName(measures(idx, {"n_words": "n_words_index", "max_n": "max_word_count"}))
+        .unionByName(measures(stp, {"n_words": "n_words_stopword"}))
     )
     order = [
         "n_documents",
