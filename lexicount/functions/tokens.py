@@ -15,8 +15,14 @@ Splitting happens before stripping: ``don't`` gives ``don`` and ``t``, while
 ``a/b`` gives ``ab`` and ``café`` gives ``caf``.  A no-break space, a curly
 apostrophe or an em dash is not a delimiter, so it vanishes without splitting.
 
+When only non-empty words are wanted, :func:`nonempty_words` gets them
+without splitting first: it deletes every character that is neither a
+delimiter nor ``a``-``z`` from the line once and takes the runs of letters,
+which yields the same words in the same order.
+
 Everything here is a built-in expression (``lower``, ``regexp_extract_all``,
-``regexp_replace``), evaluated in the JVM inside whole-stage codegen.
+``regexp_replace``) evaluated in the JVM; only the rendering of frequency
+postings uses a lambda (``transform``), on final results.
 """
 
 from __future__ import annotations
