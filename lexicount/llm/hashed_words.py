@@ -55,10 +55,15 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class HashedWords:
-    """Word hashes of consecutive texts; text i owns ``hashes[bounds[i]:bounds[i + 1]]``."""
+    """Word hashes of consecutive texts; text i owns ``hashes[bounds[i]:bounds[i + 1]]``.
+
+    ``first`` and ``last`` are the places of each word's first and last byte.
+    """
 
     hashes: np.ndarray
     bounds: np.ndarray
+    first: np.ndarray | None = None
+    last: np.ndarray | None = None
 
     def of(self, i: int) -> np.ndarray:
         return self.hashes[self.bounds[i] : self.bounds[i + 1]]
@@ -108,7 +113,8 @@ def hashed_words(texts: pa.Array, separators: bytes) -> HashedWords:
     before = codes[data[first]] * up[first]
     np.cumsum(sums, out=sums)
     hashes = (sums[last] - sums[first] + before) * down[first]
-    return HashedWords(mixed(hashes + (last - first + 1).astype(np.uint64) * _GOLDEN), np.searchsorted(first, offsets))
+    hashes = mixed(hashes + (last - first + 1).astype(np.uint64) * _GOLDEN)
+    return HashedWords(hashes, np.searchsorted(first, offsets), first, last)
 
 
 def sequences(words: HashedWords, length: int) -> HashedWords:
