@@ -1,7 +1,7 @@
 """Words of many texts at once as 64-bit hashes, taken straight from Arrow string buffers.
 
 A text is split at separator bytes and every word is hashed from its UTF-8
-bytes, with ``A``-``Z`` read as ``a``-``z``.  All steps are numpy operations
+bytes.  All steps are numpy operations
 over the whole batch, so no Python object exists per word, and texts of any
 length are read in full.
 """
@@ -35,9 +35,10 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=8)
-def _byte_codes(separators: bytes) -> tuple[np.ndarray, np.ndarray]:
+def _byte_codes(separators: bytes, fold: bool) -> tuple[np.ndarray, np.ndarray]:
     codes = mixed((np.arange(256, dtype=np.uint64) + np.uint64(1)) * _GOLDEN)
-    codes[ord("A") : ord("Z") + 1] = codes[ord("a") : ord("z") + 1]
+    if fold:
+        codes[ord("A") : ord("Z") + 1] = codes[ord("a") : ord("z") + 1]
     codes[list(separators)] = 0
     return codes, codes != 0
 
@@ -94,12 +95,15 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = 2 << 20)
             begin = end
 
 
-def hashed_words(texts: pa.Array, separators: bytes) -> HashedWords:
-    """Hash every word of every text; null and empty texts have no words."""
+def hashed_words(texts: pa.Array, separators: bytes, fold: bool = True) -> HashedWords:
+    """Hash every word of every text; null and empty texts have no words.
+
+    With ``fold``, ``A``-``Z`` count as ``a``-``z``.
+    """
     data, offsets = text_buffers(texts)
     if not len(data):
         return HashedWords(np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64))
-    codes, inside_table = _byte_codes(separators)
+    codes, inside_table = _byte_codes(separators, fold)
     inside = inside_table[data]
     cut = np.zeros(len(data) + 1, dtype=bool)
     cut[offsets] = True
