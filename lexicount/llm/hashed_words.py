@@ -19,6 +19,8 @@ WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
 #: Every ASCII character but digits and letters.
 NOT_ALPHANUMERIC = bytes(b for b in range(128) if not chr(b).isalnum())
 
+#: Texts in one part at most.
+_MOST_ROWS = 1000
 _ODD = 0xD6E8FEB86659FD93
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -90,7 +92,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = 2 << 20)
         begin = 0
         while begin < batch.num_rows:
             end = int(np.searchsorted(offsets, offsets[begin] + size, side="right")) - 1
-            end = min(max(end, begin + 1), batch.num_rows)
+            end = min(max(end, begin + 1), begin + _MOST_ROWS, batch.num_rows)
             yield batch.slice(begin, end - begin)
             begin = end
 

@@ -9,7 +9,7 @@ over a partition of the universe of n-grams:
    difference (its subset and all subsets with one member deleted are indexed).
    If the tolerances add up to more than H, two similar sets share an index
    key.  ``size_bands`` chooses the mix with the lowest expected cost.
-2. Sets that share a key are compared by 512-bit parity maps, whose distance
+2. Sets that share a key are compared by 4096-bit parity maps, whose distance
    never exceeds the number of differing members, so no similar pair is lost.
    Of a group of candidates only a spanning forest of the closest pairs is
    checked at first; a second pass checks the pairs that this left apart.
@@ -36,11 +36,15 @@ from lexicount.llm.hashed_words import WHITE_SPACE, HashedWords, hashed_words, m
 from lexicount.llm.id_filter import possible_rows, rows_without
 from lexicount.sources.locations import written_table
 
-_MAP_BITS = 512
+_MAP_BITS = 4096
 #: Candidate groups above this size are compared in tiles of at most twice as many sets.
 TILE = 2048
 #: Assumed share of all documents that hold one and the same stock passage; only steers the cost model.
 _STOCK = 0.001
+#: Assumed n-grams of such a passage.
+_STOCK_GRAMS = 50
+#: In groups of up to this many sets all pairs are checked.
+_FEW = 4
 _LARGEST = 1 << 34
 
 
@@ -52,27 +56,35 @@ class Band:
     high: int
     segments: int
     doubled: int  # the first segments, which tolerate one difference
-    slack: int  # tolerance beyond H + 1, to make up for (nearly) empty segments
+    slack: int  # tolerance beyond H + 1, to make up for segments with hardly any members
+
+
+def _losses(mean: float) -> tuple[float, float]:
+    """Expected tolerance lost per segment with too few members for a telling key, whole and doubled."""
+    bare = math.exp(-mean)
+    return bare * (1 + mean), bare * (2 + 2 * mean + mean * mean / 2)
 
 
 def _allocation(low: int, high: int, differ: int, documents: int) -> tuple[int, int, int]:
     """Segments, doubled segments and slack with the least expected keys and false candidates."""
     best = (math.inf, 1, 0, 0)
-    for slack in (0, 1, 2, 3, 4, 6, 8, 12, 16, 24, 32, 64, 128, 512, 2048):
-        need = differ + 1 + slack
-        for doubled in sorted({need * k // 16 for k in range(9)} | {1} if need > 1 else {0}):
-            segments = need - doubled
-            mean = math.sqrt(low * high) / segments
-            bare = math.exp(-mean)
-            poor = (segments - doubled) * bare + doubled * bare * (1 + mean) if segments > 1 else 0.0
-            fits, term = 0.0, math.exp(-poor)
-            for k in range(slack // (2 if doubled else 1) + 1):
-                fits, term = fits + term, term * poor / (k + 1)
-            short = max(0.0, 1 - fits)
-            false = _STOCK * documents * poor + short * short * documents
-            best = min(best, (segments + doubled * mean + false, segments, doubled, slack))
-        if slack > differ + 4:
-            break
+    size = math.sqrt(low * high)
+    for doubled in sorted({(differ + 1) * k // 16 for k in range(9)} | {min(differ, 1)}):
+        for spread in (0, 1, 2, 4):
+            slack = 0
+            for _ in range(12):
+                segments = differ + 1 + slack - doubled
+                whole, twice = _losses(size / segments)
+                lost = (segments - doubled) * whole + doubled * twice
+                slack = min(math.ceil(lost + spread * math.sqrt(lost)) if spread else 0, 2 * differ + 2)
+            segments = differ + 1 + slack - doubled
+            mean = size / segments
+            whole, twice = _losses(mean)
+            lost = (segments - doubled) * whole + doubled * twice
+            short = math.erfc((slack + 0.5 - lost) / math.sqrt(2 * lost + 1e-9)) / 2
+            stock = (_STOCK_GRAMS / segments) ** 2 / 2 * math.exp(-mean) * (segments + doubled * mean)
+            cost = segments + doubled * mean + (_STOCK * stock + short * short) * documents
+            best = min(best, (cost, segments, doubled, slack))
     return best[1:]
 
 
@@ -80,7 +92,7 @@ def size_bands(percent: int, documents: int) -> list[Band]:
     """Bands for all set sizes; a pair belongs to the band of its larger set."""
     bands, low = [], 1
     while low < _LARGEST:
-        high = max(low, low * 10000 // percent**2)
+        high = max(low, low * 100 // percent)
         differ = (100 - percent) * 2 * high // (100 + percent)
         if differ:
             bands.append(Band(-(-percent * low // 100), high, *_allocation(low, high, differ, documents)))
@@ -140,20 +152,22 @@ def band_keys(sets: HashedWords, chosen: np.ndarray, band: Band) -> tuple[np.nda
     values = mixed(members)
     sums = np.add.reduceat(values, begins)
     tags = mixed(np.arange(band.segments, dtype=np.uint64) + np.uint64(band.high << 20))
-    keys, owners = [mixed(sums + tags[segment[begins]])], [slot[begins] // band.segments]
+    telling = lengths > 1
+    keys, owners = [mixed(sums + tags[segment[begins]])[telling]], [(slot[begins] // band.segments)[telling]]
 
     # One member deleted, in segments that tolerate a difference.
-    fuller = np.repeat((segment[begins] < band.doubled) & (lengths > 1), lengths)
+    fuller = np.repeat((segment[begins] < band.doubled) & (lengths > 2), lengths)
     keys.append(mixed(np.repeat(sums, lengths)[fuller] - values[fuller] + tags[segment[fuller]]))
     owners.append(slot[fuller] // band.segments)
 
-    # Empty segments (or of one member, where deletion would leave nothing) have no telling key.
-    # Up to the slack they are not needed; sets with more of them are indexed under the empty subset too.
+    # A key of one member or none would bring together everything that holds a common phrase.
+    # Up to the slack such keys are not needed; sets that lack more share one key per poor segment.
     filled = np.zeros(len(chosen) * band.segments, dtype=np.int64)
     filled[slot[begins]] = lengths
+    filled = filled.reshape(len(chosen), band.segments)
     doubled = np.arange(band.segments) < band.doubled
-    poor = filled.reshape(len(chosen), band.segments) <= doubled
-    row, column = np.nonzero(poor & ((poor * (1 + doubled)).sum(axis=1) > band.slack)[:, None])
+    lost = (filled <= 1) * (1 + doubled) + (filled == 2) * doubled
+    row, column = np.nonzero((lost > 0) & (lost.sum(axis=1) > band.slack)[:, None])
     keys.append(mixed(tags[column] + np.uint64(1)))
     owners.append(row)
     return np.concatenate(keys), np.concatenate(owners)
@@ -184,6 +198,47 @@ def _index(words: int, bands: list[Band]):
     return run
 
 
+def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of the sets that share a key, if they are few; larger groups stay rows with their key.
+
+    Rows come with equal keys together.  The rows of a small group may lie in
+    two batches, so each batch is held back from the start of its last group.
+    """
+    held, pairs = None, set()
+    names = ["a", "b", "key", "together"]
+
+    def cut(key: np.ndarray, name: np.ndarray, together: np.ndarray) -> Iterator[pa.RecordBatch]:
+        few = together <= _FEW
+        for step in range(1, _FEW):
+            same = few[:-step] & (key[step:] == key[:-step]) & (name[step:] != name[:-step])
+            one, other = name[:-step][same], name[step:][same]
+            pairs.update(zip(np.minimum(one, other).tolist(), np.maximum(one, other).tolist(), strict=True))
+        many = ~few
+        if many.any():
+            yield pa.RecordBatch.from_arrays([pa.array(x[many]) for x in (name, name, key, together)], names)
+
+    for batch in batches:
+        arrays = [batch.column(c).to_numpy() for c in ("key", "set", "together")]
+        arrays = [np.concatenate(x) for x in zip(held, arrays, strict=True)] if held else arrays
+        if len(arrays[0]):
+            last = max(int(np.searchsorted(np.flatnonzero(arrays[0] != arrays[0][-1]), len(arrays[0]))), 0)
+            last = last if arrays[2][-1] <= _FEW else len(arrays[0])
+            yield from cut(*(x[:last] for x in arrays))
+            held = [x[last:] for x in arrays]
+        if len(pairs) > 200_000:
+            yield _pair_batch(pairs, names)
+    if held:
+        yield from cut(*held)
+    yield _pair_batch(pairs, names)
+
+
+def _pair_batch(pairs: set[tuple[int, int]], names: list[str]) -> pa.RecordBatch:
+    both = np.array(sorted(pairs), dtype=np.int64).reshape(-1, 2)
+    pairs.clear()
+    empty = pa.nulls(len(both), pa.int64())
+    return pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1]), empty, empty][: len(names)], names)
+
+
 def _groups(batches: Iterator[pa.RecordBatch], columns: list[str]) -> Iterator[list[np.ndarray]]:
     """Runs of rows with equal (key, tile) in sorted batches; a run may span batches."""
     held: list[pa.RecordBatch] = []
@@ -244,22 +299,34 @@ def _candidates(percent: int, apart: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs: set[tuple[int, int]] = set()
 
-        def flush() -> pa.RecordBatch:
-            both = np.array(sorted(pairs), dtype=np.int64).reshape(-1, 2)
-            pairs.clear()
-            return pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1])], ["a", "b"])
-
         for group in _groups(batches, ["set", "n", "bits", *["part"] * apart]):
             found = _pairs_apart(*group, limit) if apart else _closest_pairs(*group, limit)
             for a, b in found:
                 pairs.add((min(a, b), max(a, b)))
                 if len(pairs) >= 100_000:
-                    yield flush()
-        yield flush()
+                    yield _pair_batch(pairs, ["a", "b"])
+        yield _pair_batch(pairs, ["a", "b"])
 
     return run
 
 
+def _near_enough(classes: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose maps allow the threshold."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            one, other = (
+                np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(batch.num_rows, -1) for c in ("bits_a", "bits_b")
+            )
+            sizes = batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy()
+            near = np.bitwise_count(one ^ other).sum(axis=1, dtype=np.int64) <= (100 - percent) * sizes // (100 + percent)
+            yield batch.select(["a", "b"]).filter(pa.array(near))
+
+    maps = classes.select("set", "n", "bits")
+    both = pairs.join(maps.toDF("a", "n_a", "bits_a"), "a").join(maps.toDF("b", "n_b", "bits_b"), "b")
+    return both.mapInArrow(run, "a bigint, b bigint")
+
+
 def _tiled(members: DataFrame, tile: int) -> DataFrame:
     """Rows of groups above ``tile`` go to all tiles of their chunk, so that every pair meets in one task."""
     chunks = F.ceil(F.col("together") / tile)
@@ -326,18 +393,20 @@ def similar_documents(
     )
     bands = size_bands(percent, described.count())
     same_key = Window.partitionBy("key")
-    members = (
+    met = (
         docs.mapInArrow(_index(words, bands), "key bigint, set bigint")
         .repartition("key")
         .select("key", "set", *(f("set").over(same_key).alias(n) for f, n in ((F.min, "lo"), (F.max, "hi"), (F.count, "together"))))
         .where("lo < hi")
         .select("key", "set", "together")
-        .distinct()
-        .join(classes.select("set", "n", "bits"), "set")
+        .mapInArrow(_meetings, "a bigint, b bigint, key bigint, together bigint")
     )
-    members = written_table(members, "set-members")
-    pairs = _tiled(members, tile).mapInArrow(_candidates(percent, apart=False), "a bigint, b bigint").distinct()
-    checked = written_table(pairs, "close-pairs")
+    met = written_table(met, "sets-met")
+    few = _near_enough(classes, met.where("key is null").select("a", "b").distinct(), percent)
+    members = met.where("key is not null").select("key", F.col("a").alias("set"), "together").distinct()
+    members = members.join(classes.select("set", "n", "bits"), "set")
+    pairs = _tiled(members, tile).mapInArrow(_candidates(percent, apart=False), "a bigint, b bigint")
+    checked = written_table(pairs.union(few).distinct(), "close-pairs")
     links = written_table(_confirmed(docs, classes, checked, words, percent), "set-links")
     found = components(links)
 
