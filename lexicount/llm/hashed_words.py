@@ -20,7 +20,7 @@ WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
 NOT_ALPHANUMERIC = bytes(b for b in range(128) if not chr(b).isalnum())
 
 #: Texts in one part at most.
-_MOST_ROWS = 1000
+_MOST_ROWS = 500
 _ODD = 0xD6E8FEB86659FD93
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 

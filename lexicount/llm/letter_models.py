@@ -57,7 +57,8 @@ def _discounts(counts: np.ndarray, modified: bool) -> np.ndarray:
         return np.where(counts > 0, 0.75, 0.0)
     share = one / (one + 2 * two)
     steps = [0.0, 1 - 2 * share * two / one, 2 - 3 * share * three / two, 3 - 4 * share * four / three]
-    return np.clip(np.array(steps)[np.minimum(counts, 3).astype(int)], 0, counts)
+    taken = np.clip(steps, 0.1, None)[np.minimum(counts, 3).astype(int)]
+    return np.where(counts > 0, np.minimum(taken, counts), 0.0)
 
 
 class KneserNey:
