@@ -105,7 +105,7 @@ def count_empty_tokens(text: Column, profile: str = "index") -> Column:
     if profile not in EMPTY_TOKEN_PATTERNS:
         token_pattern(profile)
     empty = F.regexp_extract_all(lowercase(text), F.lit(EMPTY_TOKEN_PATTERNS[profile]), 0)
-    return F.coalesce(F.size(empty), F.lit(0)).cast("long")
+    return F.size(F.coalesce(empty, F.array().cast("array<string>"))).cast("long")
 
 
 def render_postings(docs: Column) -> Column:

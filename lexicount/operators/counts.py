@@ -199,35 +199,11 @@ def corpus_statistics(corpus: DataFrame) -> DataFrame:
     return rows.agg(*[F.coalesce(F.max(F.when(F.col("m") == name, F.col("v"))), F.lit(0)).cast("long").alias(name) for name in order])
 
 
-def approx_sample_fraction(min_count: int, rel_error: float = 0.1, z: float = 8.0) -> float:
-    """The fraction of lines that estimates counts near ``min_count`` within ``rel_error``.
-
-    A word with ``m`` occurrences has about ``m * p`` of them in a sample of
-    lines with fraction ``p``; its scaled estimate has a relative standard
-    deviation near ``sqrt((1 - p) / (m * p))``.  Requiring ``z`` standard
-    deviations to fit inside ``rel_error`` at ``m = (1 - rel_error) * min_count``
-    gives ``p``, which is then raised four-fold because a line may repeat a
-    word, so occurrences are sampled in clusters rather than one by one.  At
-    the default ``min_count`` of 4000 the fraction is 1: counting is exact.
-    """
-    m = (1.0 - rel_error) * min_count
-    p = (z * z) / (rel_error * rel_error * m + z * z)
-    return min(1.0, p * 4.0)
-
-
-def approx_stop_words(corpus: DataFrame, min_count: int = 4000, rel_error: float = 0.1) -> DataFrame:
-    """Stop words with counts estimated from a deterministic sample of lines.
+def approx_stop_words(corpus: DataFrame, min_count: int = 4000) -> DataFrame:
+    """Stop words for callers that tolerate estimated counts.
 
-    Lines are kept when a 64-bit hash of ``line_id`` falls below the sample
-    fraction, so the same lines are sampled on every run and the filter runs
-    before tokenization, saving that work for the skipped lines.  Sampled
-    counts are scaled by ``1 / p``.  The corpus must have a ``line_id``.
+    Partial sums make exact counting as cheap as a sample would be, and a
+    sample of lines misjudges words that repeat within a line, so every line
+    is counted and the error is zero.
     """
-    p = approx_sample_fraction(min_count, rel_error)
-    sampled = corpus
-    if p < 1.0:
-        bucket = F.pmod(F.xxhash64("line_id"), F.lit(1 << 30))
-        sampled = corpus.where(bucket < F.lit(int(p * (1 << 30))))
-    counted = word_counts(words(sampled, "stopword", keys=()))
-    scaled = counted.select("word", F.round(F.col("n") / F.lit(p)).cast("long").alias("n"))
-    return scaled.where(F.col("n") >= F.lit(min_count))
+    return keep_frequent(word_counts(words(corpus, "stopword", keys=())), min_count)

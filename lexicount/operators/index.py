@@ -6,17 +6,11 @@ lists are built, so no task ever collects the document list of a word such as
 ``the``; every posting list that is built has at most ``max_count`` entries.
 
 Plan shape: term frequencies ``(word, doc, tf)`` are aggregated once.  Word
-totals come from a map-side partial sum over the same aggregate, and an inner
-join keeps the term frequencies of words whose total is at most
-``max_count``.  Both join sides read one shuffle of the term frequencies
-(adaptive execution reuses the exchange), so the corpus is scanned and
-tokenized once.  The join is planned by size: a broadcast when the measured
-totals side is small, otherwise a sort-merge join whose skewed partitions --
-the document rows of the most frequent words, which the join discards -- are
-split by adaptive skew handling.  The per-word collect then reuses the join's
-partitioning.  A window sum over ``word`` would give the same rows with one
-shuffle less, but would put every document row of a frequent word in one
-task with no way to split it.
+totals come from a partial sum over the same aggregate, and the frequent ones
+among them are joined back on the word and a hash of the document.  A word
+such as ``the`` thus has its rows spread over many tasks when they are
+dropped; only the remaining rows, at most ``max_count`` per word, are then
+brought together by word.
 
 The inverted index is the frequency index without the counts, which keeps
 ``tf`` in both branches and so the shared exchange identical.
@@ -31,10 +25,17 @@ from lexicount.functions.tokens import render_frequency_postings, render_posting
 from lexicount.operators.counts import term_frequencies
 
 
+#: Tasks that share the rows of one frequent word before they are dropped, at least.
+SPREAD = 64
+
+
 def _without_frequent(tf: DataFrame, max_count: int) -> DataFrame:
+    """Rows of words with at most ``max_count`` occurrences; those of frequent words are spread over tasks."""
     totals = tf.groupBy("word").agg(F.sum("tf").alias("n"))
-    infrequent = totals.where(F.col("n") <= F.lit(max_count)).select("word")
-    return tf.join(infrequent, on="word", how="inner")
+    parts = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))
+    frequent = totals.where(F.col("n") > F.lit(max_count)).select("word", parts.alias("_part"), F.lit(True).alias("_frequent"))
+    spread = tf.withColumn("_part", F.pmod(F.xxhash64("doc"), F.lit(SPREAD)).cast("int"))
+    return spread.join(frequent, on=["word", "_part"], how="left").where("_frequent is null").drop("_part", "_frequent")
 
 
 def document_sets(token_rows: DataFrame) -> DataFrame:

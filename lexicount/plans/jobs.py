@@ -117,10 +117,16 @@ def merged_stop_words_job(spark: SparkSession, input_path: str, output: str, min
 
 
 def folder_stop_words_job(
-    spark: SparkSession, folder: str, output: str, min_count: int = 4000, shards: int = 10, overwrite: bool = False
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    min_count: int = 4000,
+    shards: int = 10,
+    overwrite: bool = False,
+    codec: str | None = None,
 ) -> None:
-    """Stop words of a folder of text files, ``word,n`` in at most ``shards`` files."""
-    write_stop_words(counts.stop_words(read_folder(spark, folder), min_count), output, shards, None, overwrite)
+    """Stop words of a folder of text files, ``word,n`` in at most ``shards`` files, compressed by ``codec``."""
+    write_stop_words(counts.stop_words(read_folder(spark, folder), min_count), output, shards, codec, overwrite)
 
 
 def folder_inverted_index_job(spark: SparkSession, folder: str, output: str, max_count: int = 4000, overwrite: bool = False) -> None:

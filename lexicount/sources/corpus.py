@@ -66,13 +66,12 @@ def _decoded_file_path() -> Column:
     return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
 
 
-def _strip_scheme(path: str) -> str:
-    path = path.rstrip("/")
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
+def _depth(folder: str) -> int:
+    """Number of segments in the absolute path of ``folder``, which may be a glob or hold ``..`` or ``//``."""
+    session = SparkSession.active()
+    path = session._jvm.org.apache.hadoop.fs.Path(folder)
+    system = path.getFileSystem(session._jsc.hadoopConfiguration())
+    return len([part for part in system.makeQualified(path).toUri().getPath().split("/") if part])
 
 
 def read_folder(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
@@ -97,9 +96,9 @@ def read_folder(spark: SparkSession, folder: str, recursive: bool = False) -> Da
 
 def visible_files(folder: str, recursive: bool = False) -> Column:
     """Filter on ``_metadata`` keeping files that are documents (see :func:`read_folder`)."""
-    full = _decoded_file_path()
-    root = _strip_scheme(folder) + "/"
-    relative = F.substring(full, F.instr(full, F.lit(root)) + F.lit(len(root)), 1 << 30)
+    local = F.regexp_replace(_decoded_file_path(), "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+    segments = F.split(local, "/+")
+    relative = F.array_join(F.slice(segments, F.lit(_depth(folder) + 2), F.size(segments)), "/")
     hidden = F.concat(F.lit("/"), relative).rlike("/[_.]")
     if not recursive:
         hidden = hidden | relative.contains("/")

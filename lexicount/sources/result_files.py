@@ -36,8 +36,9 @@ _VOCABULARY_LINE = r"(?s)^(.+)\t([0-9]+)\z"
 _INDEX_LINE = r"(?s)^([^\t]+)\t(.+)\z"
 _POSTING_ENTRY = r"(?s)^(.+)#([0-9]+)\z"
 # Entries of a frequency index split at each comma directly preceded by
-# '#' and digits (a tf).
-_POSTING_SEPARATOR = r"(?<=#[0-9]{1,19}),"
+# '#' and digits (a tf).  A line holds no line feed, so one can stand for such
+# a comma.
+_COUNT_AND_COMMA = r"(#[0-9]+),"
 
 REJECT_COLUMNS = ["run_id", "shard", "line_no", "line"]
 
@@ -48,7 +49,7 @@ def clean_shard_lines(shards: DataFrame, kind: str | None = None) -> DataFrame:
     if kind is not None:
         rows = rows.where(F.col("kind") == F.lit(kind))
     rows = rows.select("run_id", "shard", "line_no", "line").dropDuplicates(["run_id", "shard", "line_no"])
-    rows = rows.select("run_id", "shard", "line_no", F.regexp_replace("line", "\r$", "").alias("line"))
+    rows = rows.select("run_id", "shard", "line_no", F.regexp_replace("line", r"\r\z", "").alias("line"))
     return rows.where(_not_blank(F.col("line")))
 
 
@@ -109,7 +110,7 @@ def parse_frequency_index(shards: DataFrame, kind: str | None = "frequency_index
     tab = F.instr(F.col("line"), "\t")
     word = F.when(tab > 0, F.substring_index(F.col("line"), "\t", 1))
     rest = F.when(tab > 0, F.expr("substring(line, instr(line, '\t') + 1)"))
-    entries = F.split(rest, _POSTING_SEPARATOR, -1)
+    entries = F.split(F.regexp_replace(rest, _COUNT_AND_COMMA, "$1\n"), "\n", -1)
     parsed = F.transform(
         entries,
         lambda e: F.struct(
@@ -146,7 +147,7 @@ def merge_shards(shards: DataFrame) -> DataFrame:
     ``run_id``; different runs rank in parallel.
     """
     rows = shards.select("run_id", "kind", "shard", "line_no", "line").dropDuplicates(["run_id", "shard", "line_no"])
-    rows = rows.select("run_id", "kind", F.regexp_replace("line", "\r$", "").alias("line"))
+    rows = rows.select("run_id", "kind", F.regexp_replace("line", r"\r\z", "").alias("line"))
     rows = rows.where(_not_blank(F.col("line"))).withColumn("_key", shard_line_key(F.col("kind"), F.col("line")))
     w = Window.partitionBy("run_id").orderBy("_key", "line")
     return rows.select("run_id", "kind", F.row_number().over(w).cast("long").alias("position"), "line")

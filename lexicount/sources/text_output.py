@@ -50,7 +50,7 @@ def write_lines(
         raise ValueError("shards must be at least 1")
     rows = df.select(F.col(key).alias("_key"), line.alias("_line"))
     if shards == 1:
-        laid_out = rows.orderBy("_key").coalesce(1)
+        laid_out = rows.repartition(1).sortWithinPartitions("_key")
     else:
         laid_out = rows.repartition(shards, "_key").sortWithinPartitions("_key")
     writer = laid_out.select(F.col("_line").alias("value")).write.mode("overwrite" if overwrite else "errorifexists")

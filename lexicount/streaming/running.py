@@ -29,30 +29,40 @@ from lexicount.operators.tokenize import tokens, words
 from lexicount.sources.corpus import TEXT_LINES_SCHEMA, base_name, folder_line_columns, visible_files
 from lexicount.streaming.store import VersionedTable
 
-DEFAULT_DELAY = "2 days"
+#: A watched folder takes in files of any age.
+ANY_AGE = "36500d"
 
 
-def distinct_lines(lines: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
+def _once(rows: DataFrame, time: str, keys: list[str], delay: str | None) -> DataFrame:
+    """Rows with new keys.
+
+    Every key is remembered, so copies are recognised and late rows counted
+    however late they are.  A ``delay`` bounds the memory instead: keys are
+    forgotten, and later rows dropped, once they are that far behind.
+    """
+    if delay is None:
+        return rows.dropDuplicates(keys)
+    return rows.withWatermark(time, delay).dropDuplicatesWithinWatermark(keys)
+
+
+def distinct_lines(lines: DataFrame, delay: str | None = None) -> DataFrame:
     """Corpus lines ``(line_id, doc, text, loaded_at)``, each ``line_id`` once."""
-    return (
-        lines.select("line_id", base_name(F.col("path")).alias("doc"), "text", "loaded_at")
-        .withWatermark("loaded_at", delay)
-        .dropDuplicatesWithinWatermark(["line_id"])
-    )
+    rows = lines.select("line_id", base_name(F.col("path")).alias("doc"), "text", "loaded_at")
+    return _once(rows, "loaded_at", ["line_id"], delay)
 
 
-def running_word_counts(lines: DataFrame, profile: str = "index", delay: str = DEFAULT_DELAY) -> DataFrame:
+def running_word_counts(lines: DataFrame, profile: str = "index", delay: str | None = None) -> DataFrame:
     """Running ``(word, n)`` totals of non-empty words; emit with ``update`` or ``complete`` mode."""
     found = words(distinct_lines(lines, delay), profile, keys=())
     return found.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
-def running_stop_words(lines: DataFrame, min_count: int = 4000, delay: str = DEFAULT_DELAY) -> DataFrame:
+def running_stop_words(lines: DataFrame, min_count: int = 4000, delay: str | None = None) -> DataFrame:
     """Running stop words (stop-word profile, inclusive ``min_count``); counts only grow."""
     return running_word_counts(lines, "stopword", delay).where(F.col("n") >= F.lit(min_count))
 
 
-def running_vocabulary_size(lines: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
+def running_vocabulary_size(lines: DataFrame, delay: str | None = None) -> DataFrame:
     """Running ``(doc, n_distinct)``; a word seen again later does not raise the count.
 
     The ``(doc, word)`` dedup keeps one state entry per distinct pair, the
@@ -62,13 +72,9 @@ def running_vocabulary_size(lines: DataFrame, delay: str = DEFAULT_DELAY) -> Dat
     return pairs.groupBy("doc").agg(F.count(F.lit(1)).alias("n_distinct"))
 
 
-def running_batch_totals(batches: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
+def running_batch_totals(batches: DataFrame, delay: str | None = None) -> DataFrame:
     """Running ``(word, n)`` over partial counts, each ``(batch_id, word)`` once."""
-    distinct = (
-        batches.where(F.col("word") != "")
-        .withWatermark("counted_at", delay)
-        .dropDuplicatesWithinWatermark(["batch_id", "word"])
-    )
+    distinct = _once(batches.where(F.col("word") != ""), "counted_at", ["batch_id", "word"], delay)
     return distinct.groupBy("word").agg(F.sum("n").cast("long").alias("n"))
 
 
@@ -80,7 +86,7 @@ def folder_lines(spark: SparkSession, folder: str, max_files_per_trigger: int |
     whose name starts with ``_`` or ``.`` and files in subfolders are
     skipped, ``.gz`` files are gunzipped, and invalid UTF-8 becomes U+FFFD.
     """
-    reader = spark.readStream.format("text")
+    reader = spark.readStream.format("text").option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     raw = reader.load(folder)
@@ -99,6 +105,7 @@ def text_lines_stream(spark: SparkSession, folder: str, max_files_per_trigger: i
     return (
         spark.readStream.schema(TEXT_LINES_SCHEMA)
         .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxFileAge", ANY_AGE)
         .parquet(folder)
     )
 

@@ -48,4 +48,4 @@ def test_word_counts_do_not_read_paths(spark, data_dir):
 
 def test_frequency_index_reuses_the_term_frequency_shuffle(spark, data_dir):
     corpus = load_corpus(spark, f"{data_dir}/sf0.001/text_lines.parquet")
-    assert "ReusedExchange" in final_plan(index.frequency_index(tokens(corpus)))
+    assert "ReusedExchange" in final_plan(index.frequency_index(tokens(corpus), max_count=50))

@@ -72,32 +72,11 @@ def test_approx_vocabulary_size_within_bounds(spark, data_dir):
         assert abs(approx[doc] - n) <= max(0.1 * n, 2)
 
 
-def test_approx_stop_words_bounds_when_sampling(spark):
-    from lexicount.operators.counts import approx_sample_fraction
-
-    # Made-up lines: 'alpha' on every line, 'beta' on half of them, 'gamma' on a tenth.
-    n = 200_000
-    lines = spark.range(n).select(
-        F.col("id").alias("line_id"),
-        F.lit("d.txt").alias("doc"),
-        F.concat_ws(
-            " ",
-            F.lit("alpha"),
-            F.when(F.col("id") % 2 == 0, F.lit("beta")),
-            F.when(F.col("id") % 10 == 0, F.lit("gamma")),
-        ).alias("text"),
-    )
-    min_count = 90_000
-    assert approx_sample_fraction(min_count) < 1.0
-    got = {r["word"]: r["n"] for r in counts.approx_stop_words(lines, min_count).collect()}
-    exact = {"alpha": n, "beta": n // 2, "gamma": n // 10}
-    for word, total in exact.items():
-        if total >= 1.1 * min_count:
-            assert word in got
-        if total < 0.9 * min_count:
-            assert word not in got
-    for word, estimate in got.items():
-        assert abs(estimate - exact[word]) <= 0.1 * exact[word]
+def test_approx_stop_words_counts_words_that_repeat_within_long_lines(spark):
+    # Made-up lines: 20 long ones hold all occurrences of a word.
+    lines = spark.range(20).select(F.col("id").alias("line_id"), F.repeat(F.lit("alpha "), 10_000).alias("text"))
+    got = {r["word"]: r["n"] for r in counts.approx_stop_words(lines, 100_000).collect()}
+    assert got == {"alpha": 200_000}
 
 
 def test_approx_stop_words_count_exactly_at_small_thresholds(spark, data_dir):
