@@ -40,6 +40,8 @@ class SeenTexts:
         self.session = spark.newSession()
         self.session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
         self.session.conf.set(_STORE, _ROCKSDB)
+        # Many small stores: do not reserve disk space ahead for each.
+        self.session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
         self.fingerprints, self.location = fingerprints, location
 
     def add(self) -> None:
