@@ -161,7 +161,12 @@ class PieceModel:
     def decode(self, ids: list[int]) -> str:
         """The text of a sequence of ids, as the library's ``decode`` gives it."""
         surface = self.surface
-        cuts = [-1, *(at for at, i in enumerate(ids) if i in self.controls), len(ids)]
+        while ids and ids[-1] in self.controls:
+            ids = ids[:-1]
+        if self.controls.isdisjoint(ids):
+            cuts = [-1, len(ids)]
+        else:
+            cuts = [-1, *(at for at, i in enumerate(ids) if i in self.controls), len(ids)]
         runs = (ids[begin + 1 : end] for begin, end in itertools.pairwise(cuts))
         text = "".join(b"".join([surface[i] for i in run]).decode("utf-8", "each-byte") for run in runs)
         first = next((i for i in ids if surface[i]), None)
@@ -194,9 +199,9 @@ class PieceEncoder:
             self._forget()
         known = self.known
         split = [_WORD.findall(_SPACE + text.replace(" ", _SPACE)) if text else [] for text in texts]
-        new = {word: None for words in split for word in words if word not in known}
+        new = list(set().union(*split).difference(known))
         if new:
-            ids, bounds = self.model.encode_words(list(new))
+            ids, bounds = self.model.encode_words(new)
             known.update(zip(new, range(len(known), len(known) + len(new)), strict=True))
             self.bounds = np.concatenate((self.bounds, bounds[1:] + len(self.ids)))
             self.ids = np.concatenate((self.ids, ids))
