@@ -32,8 +32,8 @@ def without_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group that shares 0.85 or more of its 5-word shingles."""
-    return keep_one_of_each(docs, words=5, percent=85)
+    """One document of each group that shares 0.8 or more of its 5-word shingles."""
+    return keep_one_of_each(docs, words=5, percent=80)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
