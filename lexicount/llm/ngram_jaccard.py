@@ -269,15 +269,37 @@ def _groups(batches: Iterator[pa.RecordBatch], columns: list[str]) -> Iterator[l
         yield from cut(pa.Table.from_batches(held), last=True)
 
 
+def _near_rows(sizes, bits, limit):
+    """A function that gives the wanted rows whose maps allow the threshold with row ``i``, and their excess over it.
+
+    Most rows are ruled out by narrower maps.  Folding a parity map never
+    raises a distance, so no row is lost; the width is the least at which
+    unrelated sets of these sizes still lie too far apart.
+    """
+    total = 2 * int(sizes.max())
+    width = next((w for w in (4, 8, 16, 32) if 32 * w * -math.expm1(-total / (32 * w)) > 1.5 * limit(total)), 64)
+    narrow = np.ascontiguousarray(np.bitwise_xor.reduce(bits.reshape(len(bits), -1, width), axis=1).T)
+
+    def near(i: int, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        most = limit(sizes + sizes[i])
+        least = np.bitwise_count(narrow ^ narrow[:, i : i + 1]).sum(axis=0, dtype=np.uint16)
+        rows = np.flatnonzero(wanted & (least <= most))
+        excess = np.bitwise_count(bits[rows] ^ bits[i]).sum(axis=1, dtype=np.int64) - most[rows]
+        return rows[excess <= 0], excess[excess <= 0]
+
+    return near
+
+
 def _closest_pairs(names, sizes, bits, limit) -> Iterator[tuple[int, int]]:
     """A spanning forest of the pairs whose maps allow the threshold, closest first."""
+    near = _near_rows(sizes, bits, limit)
     left = np.ones(len(names), dtype=bool)
     gap, parent, at = np.full(len(names), 1 << 40), np.zeros(len(names), np.int64), 0
     for _ in range(len(names) - 1):
         left[at] = False
-        new = np.bitwise_count(bits ^ bits[at]).sum(axis=1, dtype=np.int64) - limit(sizes + sizes[at])
-        nearer = left & (new < gap)
-        gap[nearer], parent[nearer] = new[nearer], at
+        rows, excess = near(at, left)
+        nearer = excess < gap[rows]
+        gap[rows[nearer]], parent[rows[nearer]] = excess[nearer], at
         at = int(np.argmin(np.where(left, gap, 1 << 41)))
         if gap[at] <= 0:
             yield names[parent[at]], names[at]
@@ -285,10 +307,12 @@ def _closest_pairs(names, sizes, bits, limit) -> Iterator[tuple[int, int]]:
 
 def _pairs_apart(names, sizes, bits, parts, limit) -> Iterator[tuple[int, int]]:
     """All pairs of different parts whose maps allow the threshold."""
-    for i in range(len(names) - 1 if (parts != parts[0]).any() else 0):
-        other = np.flatnonzero(parts[i + 1 :] != parts[i]) + i + 1
-        apart = np.bitwise_count(bits[other] ^ bits[i]).sum(axis=1, dtype=np.int64)
-        for j in other[apart <= limit(sizes[other] + sizes[i])]:
+    if (parts == parts[0]).all():
+        return
+    near, later = _near_rows(sizes, bits, limit), np.ones(len(names), dtype=bool)
+    for i in range(len(names) - 1):
+        later[i] = False
+        for j in near(i, later & (parts != parts[i]))[0]:
             yield names[i], names[j]
 
 
