@@ -113,14 +113,15 @@ def text_lines_stream(spark: SparkSession, folder: str, max_files_per_trigger: i
 def upsert_each_batch(result: DataFrame, table: VersionedTable, keys: list[str], checkpoint: str):
     """Start a query that upserts each micro-batch's changed rows into ``table``.
 
-    The micro-batch id labels the version, so a micro-batch replayed after a
-    failure is recognised and not applied twice.  The upsert reads the batch
+    The checkpoint and the micro-batch id label the version, so a micro-batch
+    replayed after a failure is recognised and not applied twice, while a query
+    with a new checkpoint starts afresh on the same table.  The upsert reads the batch
     twice (its keys and its rows), so the batch is persisted for the call
     rather than recomputed through the stateful operators.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        label = f"batch-{batch_id}"
+        label = f"{checkpoint} batch {batch_id}"
         if label in table.committed_labels():
             return
         batch.persist()
@@ -141,7 +142,7 @@ def replace_each_batch(result: DataFrame, table: VersionedTable, checkpoint: str
     """Start a query that stores the complete result after each micro-batch as a new version."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        label = f"batch-{batch_id}"
+        label = f"{checkpoint} batch {batch_id}"
         if label in table.committed_labels():
             return
         table.commit(batch, label)

@@ -3,7 +3,7 @@
 Layout under ``root``::
 
     root/v=<version>/   the full table as of that version (parquet)
-    root/_log/          one row per committed version: version, label, committed_at
+    root/_log/          one row per committed step: version, label, committed_at
 
 A version is written completely before its log row is appended, so a reader
 (or a restarted job) only ever sees committed versions; a crash mid-write
@@ -13,8 +13,8 @@ which makes re-running a committed step a no-op.  The log and the versions
 live on the shared file system next to the checkpoints, so the state
 survives executor and driver loss.
 
-One job writes a table at a time; it reads the log once and then tracks the
-versions it commits itself.
+One job writes a table at a time; it looks up the latest version once and then
+tracks the versions it commits itself.
 """
 
 from __future__ import annotations
@@ -40,13 +40,6 @@ class VersionedTable:
         self.root = root.rstrip("/")
         self.schema = schema
         self._version: int | None = None
-        self._labels: set[str] | None = None
-
-    def _load(self) -> None:
-        if self._labels is None:
-            rows = self._log().select("version", "label").collect()
-            self._labels = {row["label"] for row in rows}
-            self._version = max((row["version"] for row in rows), default=None)
 
     def _log(self) -> DataFrame:
         try:
@@ -56,13 +49,17 @@ class VersionedTable:
                 return self.spark.createDataFrame([], _LOG_SCHEMA)
             raise
 
+    def labels(self) -> DataFrame:
+        """``label`` of every committed step."""
+        return self._log().select("label")
+
     def committed_labels(self) -> set[str]:
-        """Labels of every committed version (a small set: one per step)."""
-        self._load()
-        return set(self._labels)
+        """The labels on the driver, for tables with few steps."""
+        return {row["label"] for row in self.labels().collect()}
 
     def latest_version(self) -> int | None:
-        self._load()
+        if self._version is None:
+            self._version = self._log().agg(F.max("version")).first()[0]
         return self._version
 
     def read(self) -> DataFrame:
@@ -74,15 +71,16 @@ class VersionedTable:
 
     def commit(self, table: DataFrame, label: str) -> int:
         """Write ``table`` as the next version and record it under ``label``."""
+        return self.commit_steps(table, self.spark.createDataFrame([(label,)], "label string"))
+
+    def commit_steps(self, table: DataFrame, labels: DataFrame) -> int:
+        """Write ``table`` as the next version, which contains every step of ``labels`` (at least one)."""
         current = self.latest_version()
         version = 0 if current is None else current + 1
         table.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.root}/v={version}")
-        entry = self.spark.createDataFrame([(version, label)], "version long, label string").withColumn(
-            "committed_at", F.current_timestamp()
-        )
-        entry.coalesce(1).write.mode("append").parquet(f"{self.root}/_log")
+        entries = labels.select(F.lit(version).cast("long").alias("version"), "label", F.current_timestamp().alias("committed_at"))
+        entries.coalesce(1).write.mode("append").parquet(f"{self.root}/_log")
         self._version = version
-        self._labels.add(label)
         return version
 
     def upsert(self, updates: DataFrame, keys: list[str], label: str) -> int:

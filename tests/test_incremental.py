@@ -6,6 +6,8 @@ import datetime as dt
 import os
 import shutil
 
+import pytest
+
 from lexicount.operators import counts, index
 from lexicount.operators.tokenize import tokens
 from lexicount.plans import upsert
@@ -61,11 +63,40 @@ def test_index_upsert_resumes_after_a_stop(spark, tmp_path):
     store_root = str(tmp_path / "store")
     upsert.index_upsert(spark, early, store_root, max_count=2)
     resumed = upsert.index_upsert(spark, full, store_root, max_count=2)
-    assert resumed.committed_days() == {"2026-02-01", "2026-02-02", "2026-02-03"}
+    assert set(resumed.committed_days()) == {"2026-02-01", "2026-02-02", "2026-02-03"}
     batch = index.frequency_index(tokens(load_corpus(spark, full)), max_count=2)
     assert index_rows(upsert.stored_frequency_index(resumed)) == index_rows(batch)
 
 
+def test_index_upsert_takes_lines_that_arrive_after_a_day_was_merged(spark, tmp_path):
+    # Made-up late lines: a new word and more of 'dog' on days that were merged before.
+    late = [(6, "d.txt", 1, "owl dog", day(1, 23)), (7, "a.txt", 9, "hat cat", day(2, 23)), (8, "b.txt", 5, "owl", day(3, 23))]
+    store_root = str(tmp_path / "store")
+    for i, rows in enumerate([LINES[:1], LINES, LINES + late[:2], LINES + late]):
+        path = write_lines(spark, str(tmp_path / f"lines{i}"), rows)
+        store = upsert.index_upsert(spark, path, store_root, max_count=2)
+        batch = index.frequency_index(tokens(load_corpus(spark, path)), max_count=2)
+        assert index_rows(upsert.stored_frequency_index(store)) == index_rows(batch)
+
+
+def test_stored_index_refuses_another_cutoff(spark, tmp_path):
+    path = write_lines(spark, str(tmp_path / "lines"), LINES)
+    upsert.index_upsert(spark, path, str(tmp_path / "store"), max_count=2)
+    with pytest.raises(ValueError, match="max_count=2"):
+        upsert.index_upsert(spark, path, str(tmp_path / "store"), max_count=3)
+
+
+def test_word_totals_upsert_adds_new_batches_in_one_version(spark, tmp_path):
+    root, kind = str(tmp_path / "totals"), "batch_id long, word string, n long, counted_at timestamp"
+    rows = [(i, "the", i, day(i)) for i in range(1, 7)]
+    for i, (some, total) in enumerate([(rows[:2], 3), (rows, 21)]):
+        path = str(tmp_path / f"batches{i}")
+        spark.createDataFrame(some, kind).write.parquet(path)
+        totals = upsert.word_totals_upsert(spark, path, root)
+        assert [tuple(r) for r in totals.read().collect()] == [("the", total)]
+        assert totals.latest_version() == i
+
+
 def test_word_totals_upsert_counts_a_batch_once(spark, tmp_path):
     # Made-up batch counts; batch 2 is delivered twice and holds the empty word.
     rows = [
@@ -120,6 +151,20 @@ def test_streaming_word_counts_survive_a_restart(spark, tmp_path):
     assert got["cat"] == 3
 
 
+def test_new_checkpoint_on_an_existing_table_loses_nothing(spark, tmp_path):
+    folder = str(tmp_path / "lines")
+    table = None
+    for i, rows in enumerate([LINES[:3], LINES[3:]]):
+        spark.createDataFrame(rows, TEXT_LINES_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+        result = running.running_word_counts(running.text_lines_stream(spark, folder, max_files_per_trigger=10))
+        table = VersionedTable(spark, str(tmp_path / "result"), result.schema)
+        query = running.upsert_each_batch(result, table, ["word"], str(tmp_path / f"checkpoint{i}"))
+        query.processAllAvailable()
+        query.stop()
+    got = {r["word"]: r["n"] for r in table.read().collect()}
+    assert got == {r["word"]: r["n"] for r in counts.drop_empty_words(counts.word_counts(tokens(load_corpus(spark, folder)))).collect()}
+
+
 def test_running_vocabulary_size_matches_batch(spark, tmp_path):
     folder = str(tmp_path / "lines")
     spark.createDataFrame(LINES, TEXT_LINES_SCHEMA).repartition(3).write.parquet(folder)
