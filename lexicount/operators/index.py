@@ -29,7 +29,7 @@ from lexicount.operators.counts import term_frequencies
 SPREAD = 64
 
 
-def _without_frequent(tf: DataFrame, max_count: int) -> DataFrame:
+def without_frequent(tf: DataFrame, max_count: int) -> DataFrame:
     """Rows of words with at most ``max_count`` occurrences; those of frequent words are spread over tasks."""
     totals = tf.groupBy("word").agg(F.sum("tf").alias("n"))
     parts = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))
@@ -62,7 +62,7 @@ def frequency_index(token_rows: DataFrame, max_count: int = 4000) -> DataFrame:
     Only words whose total occurrences are at most ``max_count`` are rows; the
     ``tf`` values of a row sum to that total.
     """
-    kept = _without_frequent(term_frequencies(token_rows), max_count)
+    kept = without_frequent(term_frequencies(token_rows), max_count)
     postings = F.sort_array(F.collect_list(F.struct(F.col("doc"), F.col("tf").cast("long").alias("tf"))))
     return kept.groupBy("word").agg(postings.alias("postings"))
 

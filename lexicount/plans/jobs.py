@@ -129,19 +129,31 @@ def folder_stop_words_job(
     write_stop_words(counts.stop_words(read_folder(spark, folder), min_count), output, shards, codec, overwrite)
 
 
-def folder_inverted_index_job(spark: SparkSession, folder: str, output: str, max_count: int = 4000, overwrite: bool = False) -> None:
-    """Inverted index of a folder of text files, one file sorted by word."""
-    write_inverted_index(index.inverted_index(words(read_folder(spark, folder), "index"), max_count), output, overwrite)
+def folder_inverted_index_job(
+    spark: SparkSession, folder: str, output: str, max_count: int = 4000, overwrite: bool = False, recursive: bool = False
+) -> DataFrame:
+    """Inverted index of a folder of text files, one file sorted by word; returns its rows.
 
+    With ``recursive``, files of subfolders at any depth take part.
+    """
+    lines = read_folder(spark, folder, recursive)
+    result = written_table(index.inverted_index(words(lines, "index"), max_count), "inverted_index_rows")
+    write_inverted_index(result, output, overwrite)
+    return result
 
-def folder_frequency_index_job(spark: SparkSession, folder: str, output: str, max_count: int = 4000, overwrite: bool = False) -> None:
-    """Frequency index of a folder of text files, one file sorted by word."""
-    write_frequency_index(index.frequency_index(words(read_folder(spark, folder), "index"), max_count), output, overwrite)
 
+def folder_frequency_index_job(spark: SparkSession, folder: str, output: str, max_count: int = 4000, overwrite: bool = False) -> DataFrame:
+    """Frequency index of a folder of text files, one file sorted by word; returns its rows."""
+    result = written_table(index.frequency_index(words(read_folder(spark, folder), "index"), max_count), "frequency_index_rows")
+    write_frequency_index(result, output, overwrite)
+    return result
 
-def folder_vocabulary_size_job(spark: SparkSession, folder: str, output: str, overwrite: bool = False) -> None:
-    """Distinct words per file name of a folder of text files, one file sorted by name."""
-    write_vocabulary_size(counts.vocabulary_size(tokens(read_folder(spark, folder), "index")), output, overwrite)
+
+def folder_vocabulary_size_job(spark: SparkSession, folder: str, output: str, overwrite: bool = False) -> DataFrame:
+    """Distinct words per file name of a folder of text files, one file sorted by name; returns its rows."""
+    result = written_table(counts.vocabulary_size(tokens(read_folder(spark, folder), "index")), "vocabulary_size_rows")
+    write_vocabulary_size(result, output, overwrite)
+    return result
 
 
 def merge_shards_job(spark: SparkSession, input_path: str, output: str, overwrite: bool = False) -> DataFrame:

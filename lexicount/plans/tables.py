@@ -21,7 +21,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexicount.operators import counts, index
+from lexicount.operators import cleaning, counts, index, ranking
 from lexicount.operators.tokenize import raw_token_words, raw_tokens, tokens, words
 from lexicount.plans import jobs, upsert
 from lexicount.sources import result_files
@@ -234,6 +234,25 @@ def format_frequency_postings(spark: SparkSession, tables_dir: str) -> DataFrame
     return index.format_frequency_postings(index.frequency_index(words(_corpus(spark, tables_dir), "index")))
 
 
+# -- ranked and cleaned text ---------------------------------------------------
+
+
+def document_keywords(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """``(doc, rank, word, tf, score)``: the ten most characteristic words of each document."""
+    return ranking.document_keywords(_corpus(spark, tables_dir), k)
+
+
+def search_documents(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """``(item_id, rank, doc_id, score)``: the ten rows of ``documents`` that match each ``benchmark`` text best."""
+    documents, requests = (spark.read.parquet(_table(tables_dir, name)) for name in ("documents", "benchmark"))
+    return ranking.search(documents, requests, k)
+
+
+def remove_stop_words(spark: SparkSession, tables_dir: str, min_count: int = 4000) -> DataFrame:
+    """``(line_id, doc, words)``: each line's words in order, without the corpus's stop words."""
+    return cleaning.remove_stop_words(_corpus(spark, tables_dir), min_count)
+
+
 # -- writers ------------------------------------------------------------------
 
 
@@ -331,6 +350,11 @@ def inverted_index_upsert(spark: SparkSession, tables_dir: str, max_count: int =
     return upsert.stored_inverted_index(store)
 
 
+def vocabulary_size_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vocabulary sizes kept current by merging each day of ``text_lines`` into stored (doc, word) sets."""
+    return upsert.vocabulary_upsert(spark, _table(tables_dir, "text_lines"), fresh_location(spark, "vocabulary_store")).read()
+
+
 def merge_word_counts_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word totals kept current by merging each batch of ``count_batches`` into a stored table."""
     return upsert.word_totals_upsert(spark, _table(tables_dir, "count_batches"), fresh_location(spark, "word_totals")).read()

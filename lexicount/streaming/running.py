@@ -22,10 +22,13 @@ checkpoint neither loses nor recounts a line.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexicount.operators.tokenize import tokens, words
+from lexicount.plans.upsert import StoredIndex
 from lexicount.sources.corpus import TEXT_LINES_SCHEMA, base_name, folder_line_columns, visible_files
 from lexicount.streaming.store import VersionedTable
 
@@ -138,6 +141,24 @@ def upsert_each_batch(result: DataFrame, table: VersionedTable, keys: list[str],
     )
 
 
+def index_each_batch(lines: DataFrame, store: StoredIndex, checkpoint: str, delay: str | None = None):
+    """Start a query that merges each micro-batch of corpus lines into a stored index.
+
+    After every micro-batch the index equals ``frequency_index`` over the lines
+    read so far.  The checkpoint's name and the micro-batch id name the merged
+    step, so a replayed micro-batch is not merged twice.
+    """
+    source = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        step = f"{source}-{batch_id}"
+        if step not in store.committed_days():
+            store.merge(batch.groupBy("word", "doc").agg(F.count(F.lit(1)).alias("tf")), step, 0)
+
+    found = words(distinct_lines(lines, delay), "index")
+    return found.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge).start()
+
+
 def replace_each_batch(result: DataFrame, table: VersionedTable, checkpoint: str):
     """Start a query that stores the complete result after each micro-batch as a new version."""
 

@@ -182,3 +182,29 @@ def test_running_vocabulary_size_matches_batch(spark, tmp_path):
     got = {r["doc"]: r["n_distinct"] for r in spark.table("vocabulary_running").collect()}
     batch = counts.vocabulary_size(tokens(load_corpus(spark, folder)))
     assert got == {r["doc"]: r["n_distinct"] for r in batch.collect()}
+
+
+def test_vocabulary_upsert_takes_in_late_lines(spark, tmp_path):
+    table, store_root = str(tmp_path / "lines"), str(tmp_path / "store")
+    write_lines(spark, table, LINES[:4])
+    first = {r["doc"]: r["n_distinct"] for r in upsert.vocabulary_upsert(spark, table, store_root).read().collect()}
+    assert first == {"a.txt": 4, "b.txt": 2}
+    # More lines of a merged day and of a new one.
+    spark.createDataFrame([(9, "b.txt", 3, "dog hen 12", day(2, 20)), *LINES[4:]], TEXT_LINES_SCHEMA).write.mode("append").parquet(table)
+    sizes = upsert.vocabulary_upsert(spark, table, store_root)
+    batch = counts.vocabulary_size(tokens(load_corpus(spark, table)))
+    assert sorted(sizes.read().collect()) == sorted(batch.collect())
+    version = sizes.latest_version()
+    assert upsert.vocabulary_upsert(spark, table, store_root).latest_version() == version
+
+
+def test_streamed_index_survives_a_restart(spark, tmp_path):
+    incoming, root, checkpoint = (str(tmp_path / name) for name in ("incoming", "store", "checkpoint"))
+    for rows in (LINES[3:], LINES[:3], LINES[1:2]):
+        spark.createDataFrame(rows, TEXT_LINES_SCHEMA).write.mode("append").parquet(incoming)
+        store = upsert.StoredIndex(spark, root, 2)
+        query = running.index_each_batch(running.text_lines_stream(spark, incoming), store, checkpoint)
+        query.processAllAvailable()
+        query.stop()
+    batch = index.frequency_index(tokens(load_corpus(spark, incoming)), max_count=2)
+    assert index_rows(upsert.stored_frequency_index(upsert.StoredIndex(spark, root, 2))) == index_rows(batch)
