@@ -20,7 +20,7 @@ from lexicount.llm.hashed_words import mixed, slices
 from lexicount.llm.letter_models import WordGrams
 
 DIMENSIONS = 2048
-#: Training texts that give the clusters their starting points, at most.
+#: Distinct training texts, about, that give the clusters their starting points.
 START_TEXTS = 2000
 UNKNOWN = "und"
 _ROWS = 1000
@@ -87,7 +87,8 @@ class LanguageModel:
             return
         share = int(1_000_000 * min(1.0, START_TEXTS / total))
         start = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < max(share, 1)) if share < 1_000_000 else texts
-        start = start.toPandas().sort_values(["lang", "text"])
+        # Copies of one text are one starting text, however many there are.
+        start = start.distinct().toPandas().sort_values(["lang", "text"])
         langs, centres = [], []
         for lang, own in start.groupby("lang"):
             found = _clusters(_vectors(pa.array(own["text"], pa.string()), self.rarity), clusters)
