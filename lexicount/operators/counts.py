@@ -9,10 +9,10 @@ one partial row per task as well.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexicount.functions.tokens import count_empty_tokens, count_tokens
+from lexicount.functions.tokens import count_empty_tokens, count_tokens, nonempty_words
 from lexicount.operators.tokenize import tokens, words
 
 
@@ -103,19 +103,21 @@ def approx_vocabulary_size(token_rows: DataFrame, rsd: float = 0.02) -> DataFram
     return agg.select("doc", F.greatest(F.col("n_distinct"), F.lit(1)).cast("long").alias("n_distinct"))
 
 
-def profile_diff(index_counts: DataFrame, stopword_counts: DataFrame) -> DataFrame:
-    """Words whose totals differ between two ``(word, n)`` tables: ``word, n_index, n_stopword``.
+def profile_word_counts(corpus: DataFrame) -> DataFrame:
+    """``(word, n_index, n_stopword)``: totals of non-empty words under both tokenizer profiles, in one aggregate."""
+
+    def found(profile: str) -> Column:
+        counted = (F.lit(int(profile == p)).cast("long").alias(f"n_{p}") for p in ("index", "stopword"))
+        return F.struct(nonempty_words(F.col("text"), profile).alias("words"), *counted)
+
+    lines = corpus.select(F.explode(F.array(found("index"), found("stopword"))).alias("found"))
+    rows = lines.select("found.n_index", "found.n_stopword", F.explode("found.words").alias("word"))
+    return rows.groupBy("word").agg(*(F.sum(n).cast("long").alias(n) for n in ("n_index", "n_stopword")))
 
-    A missing word counts as 0.  Both inputs are already hash-partitioned by
-    ``word`` by their aggregates, so the full outer join adds no shuffle.
-    """
-    joined = index_counts.alias("i").join(stopword_counts.alias("s"), on="word", how="full_outer")
-    out = joined.select(
-        "word",
-        F.coalesce(F.col("i.n"), F.lit(0)).cast("long").alias("n_index"),
-        F.coalesce(F.col("s.n"), F.lit(0)).cast("long").alias("n_stopword"),
-    )
-    return out.where(F.col("n_index") != F.col("n_stopword"))
+
+def profile_diff(corpus: DataFrame) -> DataFrame:
+    """``(word, n_index, n_stopword)`` for the words whose totals differ between the profiles."""
+    return profile_word_counts(corpus).where(F.col("n_index") != F.col("n_stopword"))
 
 
 def document_token_counts(corpus: DataFrame, profile: str = "index") -> DataFrame:
@@ -141,11 +143,11 @@ def corpus_statistics(corpus: DataFrame) -> DataFrame:
 
     Columns: ``n_documents, n_lines, n_null_lines, n_tokens_index,
     n_tokens_stopword, n_words_index, n_words_stopword, max_word_count``.
-    Three aggregates each reduce to one row: lines (with token totals from
+    Two aggregates each reduce to one row: lines (with token totals from
     per-line token counts, nothing exploded) and the distinct non-empty words
-    of each profile.  The rows are combined by a union and a final single-row
-    aggregate, without any join.  The corpus must hold one row per distinct
-    line.
+    with their totals in both profiles.  The rows are combined by a union and
+    a final single-row aggregate, without any join.  The corpus must hold one
+    row per distinct line.
     """
     lines = corpus.agg(
         F.count_distinct("doc").alias("n_documents"),
@@ -155,37 +157,17 @@ def corpus_statistics(corpus: DataFrame) -> DataFrame:
         F.sum(count_tokens(F.col("text"), "stopword")).cast("long").alias("n_tokens_stopword"),
     )
 
-    def profile_stats(profile: str) -> DataFrame:
-        totals = word_counts(words(corpus, profile, keys=()))
-        return totals.agg(
-            F.count(F.lit(1)).alias("n_words"),
-            F.coalesce(F.max("n"), F.lit(0)).cast("long").alias("max_n"),
-        )
-
-    idx = profile_stats("index")
-    stp = profile_stats("stopword")
-
-    def measures(df: DataFrame, names: dict[str, str]) -> DataFrame:
-        return df.select(
-            F.explode(
-                F.array(*[F.struct(F.lit(out).alias("m"), F.col(src).cast("long").alias("v")) for src, out in names.items()])
-            ).alias("mv")
-        ).select("mv.m", "mv.v")
-
-    rows = (
-        measures(
-            lines,
-            {
-                "n_documents": "n_documents",
-                "n_lines": "n_lines",
-                "n_null_lines": "n_null_lines",
-                "n_tokens_index": "n_tokens_index",
-                "n_tokens_stopword": "n_tokens_stopword",
-            },
-        )
-        .unionByName(measures(idx, {"n_words": "n_words_index", "max_n": "max_word_count"}))
-        .unionByName(measures(stp, {"n_words": "n_words_stopword"}))
+    vocabulary = profile_word_counts(corpus).agg(
+        F.count_if(F.col("n_index") > 0).alias("n_words_index"),
+        F.count_if(F.col("n_stopword") > 0).alias("n_words_stopword"),
+        F.max("n_index").alias("max_word_count"),
     )
+
+    def measures(df: DataFrame) -> DataFrame:
+        named = F.array(*(F.struct(F.lit(name).alias("m"), F.col(name).cast("long").alias("v")) for name in df.columns))
+        return df.select(F.inline(named))
+
+    rows = measures(lines).unionByName(measures(vocabulary))
     order = [
         "n_documents",
         "n_lines",

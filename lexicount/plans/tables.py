@@ -114,10 +114,7 @@ def word_counts_stopword_profile(spark: SparkSession, tables_dir: str) -> DataFr
 
 def tokenizer_profile_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(word, n_index, n_stopword)`` for words whose totals differ between the profiles."""
-    corpus = _words_corpus(spark, tables_dir)
-    by_index = counts.word_counts(words(corpus, "index"))
-    by_stopword = counts.word_counts(words(corpus, "stopword"))
-    return counts.profile_diff(by_index, by_stopword)
+    return counts.profile_diff(_words_corpus(spark, tables_dir))
 
 
 def term_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
