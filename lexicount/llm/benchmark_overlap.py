@@ -53,6 +53,8 @@ class _Windows:
         known = np.flatnonzero((codes[:-1] > 0) & (codes[1:] > 0) & ~ends[:-1])
         known = known[_among(codes[known] * self.base + codes[known + 1], self.steps)]
         need = self.length - 1
+        if len(known) < need:
+            return known[:0]
         return known[: len(known) - need + 1][known[need - 1 :] - known[: len(known) - need + 1] == need - 1]
 
 
