@@ -1,18 +1,20 @@
 """Find license notices in documents by conditional compression.
 
 A notice compresses to almost nothing when the compressor already knows its
-license's wording.  Each line that might begin a notice is compressed by
-itself and once with each template as a zstandard raw dictionary.  The
-templates that save most are then compared word by word, and the best one
-whose wording the text follows is reported with the exact differences.
+license's wording.  Every word that notices use, such as "license", is the
+middle of a block of text that is compared with each template word by word,
+across line breaks.  Where a stretch of the block follows several templates,
+the one that saves most as a zstandard raw dictionary is reported, with the
+exact differences.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
-from difflib import SequenceMatcher
 
+import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
@@ -37,10 +39,39 @@ TEMPLATES = [
     ("CC BY", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("Public domain", "This work is dedicated to the public domain."),
     ("Proprietary", "All rights reserved."),
+    *(
+        (name, f"This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {kind} Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.")
+        for name, work, kind in (("GPL", "program", "General"), ("LGPL", "library", "Lesser General"), ("LGPL", "library", "Library General"), ("AGPL", "program", "Affero General"))
+    ),
+    (
+        "Apache",
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0',
+    ),
+    (
+        "MPL",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+    ),
+    ("EPL", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"),
+    ("BSD", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
+    ("MIT", "Use of this source code is governed by an MIT-style license that can be found in the LICENSE file."),
+    ("Boost", "Distributed under the Boost Software License, Version 1.0."),
+    ("zlib", "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely"),
+    ("Public domain", "This is free and unencumbered software released into the public domain."),
+    *(
+        (f"CC {short}", f"This work is licensed under a Creative Commons {long} 4.0 International License.")
+        for short, long in (
+            ("BY-SA", "Attribution-ShareAlike"),
+            ("BY-NC", "Attribution-NonCommercial"),
+            ("BY-ND", "Attribution-NoDerivatives"),
+            ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+            ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+        )
+    ),
 ]
-_CUE = re.compile(r"licen[sc]e|all rights reserved|permission|redistribution|public domain|creative commons|\bcc[ -]by\b", re.IGNORECASE)
+_CUE = re.compile(r"licen[sc]e|all[\W_]+rights[\W_]+reserved|permission|redistribution|public[\W_]+domain|creative[\W_]+commons|\bcc[\W_]+by\b", re.IGNORECASE)
 _WORD = re.compile(r"[^\W_]+(?:[-.][^\W_]+)*")
-_TRIED = 3
+#: Bytes that each missing or added word counts for when templates compete.
+_DIFFERENCE = 8
 _FOUND = "array<struct<license:string,version:string,begin:bigint,length:bigint,saved:double,missing:array<string>,added:array<string>>>"
 
 
@@ -58,55 +89,86 @@ class NoticeFinder:
         for name, text in templates:
             known = zstandard.ZstdCompressionDict(text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
             primed = zstandard.ZstdCompressor(level=3, dict_data=known, write_content_size=False)
-            self.templates.append((name, [_plain(w) for w in _WORD.findall(text)], len(text), primed))
-
-    def _saved(self, text: str, begin: int, length: int, primed: zstandard.ZstdCompressor) -> float:
-        block = text[begin : begin + length].encode()
-        plain = len(self.alone.compress(block))
-        return (plain - len(primed.compress(block))) / plain
-
-    def _compared(self, text: str, begin: int, words: list[str], length: int):
-        """The stretch from ``begin`` that follows the template, its version, and missing and added words."""
-        found = list(_WORD.finditer(text, begin, begin + 2 * length + 40))
-        matcher = SequenceMatcher(None, words, [_plain(m[0]) for m in found], autojunk=False)
-        blocks = [b for b in matcher.get_matching_blocks() if b.size]
-        if not blocks:
+            self.templates.append((name, [_plain(w) for w in _WORD.findall(text)], primed))
+
+    def _sizes(self, text: str, primed: zstandard.ZstdCompressor) -> tuple[int, int]:
+        """Compressed sizes without and with the template."""
+        block = text.encode()
+        return len(self.alone.compress(block)), len(primed.compress(block))
+
+    def _compared(self, found: list[str], cue: int, words: list[str]):
+        """The stretch around the word ``cue`` that follows the template best, and missing and added words.
+
+        Returns its first and last word, the places of missing words in the
+        template and of added ones in ``found``; None if they are too many.
+        """
+        most = int(self.differing * len(words))
+        begin, end = max(cue - len(words) - most, 0), cue + len(words) + most + 1
+        near = found[begin:end]
+        if len(set(words).difference(near)) > most:
+            return None
+        # costs[i, j]: fewest differences between the template's first i words and a stretch that ends before word j.
+        at, far = np.arange(len(near) + 1), 2 * len(words) + len(near)
+        costs = np.empty((len(words) + 1, len(near) + 1), np.int64)
+        costs[0] = np.where(at <= cue - begin, 0, far)
+        same = {word: np.array([word == other for other in near]) for word in set(words)}
+        for i, word in enumerate(words, 1):
+            row = costs[i - 1] + 1
+            row[1:] = np.minimum(row[1:], np.where(same[word], costs[i - 1, :-1], far))
+            costs[i] = np.minimum.accumulate(row - at) + at
+        j = cue - begin + 1 + int(np.argmin(costs[-1, cue - begin + 1 :]))
+        if costs[-1, j] > most:
             return None
-        first, last = blocks[0].b, blocks[-1].b + blocks[-1].size
-        same = {b.b + k for b in blocks for k in range(b.size)}
-        missing = [w for i, w in enumerate(words) if not any(b.a <= i < b.a + b.size for b in blocks)]
-        added = [found[i][0] for i in range(first, last) if i not in same]
-        if len(missing) + len(added) > self.differing * len(words):
+        i, kept, missing, added = len(words), [], [], []
+        while i:
+            if j and same[words[i - 1]][j - 1] and costs[i, j] == costs[i - 1, j - 1]:
+                i, j = i - 1, j - 1
+                kept.append(begin + j)
+            elif costs[i, j] == costs[i - 1, j] + 1:
+                i -= 1
+                missing.append(i)
+            else:
+                j -= 1
+                added.append(begin + j)
+        if not kept or not kept[-1] <= cue <= kept[0]:
             return None
-        version = next((m[0] for m in found[first:last] if m[0][0].isdigit()), None)
-        start = found[first].start()
-        return start, found[last - 1].end() - start, version, missing, added
+        return kept[-1], kept[0], missing[::-1], [k for k in reversed(added) if kept[-1] < k < kept[0]]
 
     def find(self, text: str | None) -> list[dict]:
         """All notices of a text, in order and without overlaps."""
-        out, after, line_end = [], 0, -1
-        for cue in _CUE.finditer(text or ""):
-            if cue.start() < max(after, line_end):
+        text = text or ""
+        spans = [m.span() for m in _WORD.finditer(text)]
+        starts, found = [begin for begin, _ in spans], [_plain(text[begin:end]) for begin, end in spans]
+        candidates = {}
+        for cue in sorted({bisect_right(starts, match.start()) - 1 for match in _CUE.finditer(text)}):
+            for i, (_, words, primed) in enumerate(self.templates):
+                if cue >= 0 and (compared := self._compared(found, cue, words)) and (i, *compared[:2]) not in candidates:
+                    first, last, missing, added = compared
+                    plain, left = self._sizes(text[spans[first][0] : spans[last][1]], primed)
+                    # What the template leaves unexplained, less what it explains.
+                    rank = (left - (plain - left) + _DIFFERENCE * (len(missing) + len(added)), first)
+                    candidates[i, first, last] = (rank, i, first, last, missing, added, (plain - left) / plain)
+        out, taken = [], []
+        for _, i, first, last, missing, added, saved in sorted(candidates.values()):
+            at = bisect_right(taken, (first, last))
+            if (at and taken[at - 1][1] >= first) or (at < len(taken) and taken[at][0] <= last):
                 continue
-            begin = max(text.rfind("\n", 0, cue.start()) + 1, after)
-            end = text.find("\n", cue.end())
-            line_end = len(text) if end < 0 else end
-            ranked = sorted(
-                ((self._saved(text, begin, max(length, 24) * 5 // 4, primed), i) for i, (_, _, length, primed) in enumerate(self.templates)),
-                key=lambda r: (-r[0], r[1]),
+            taken.insert(at, (first, last))
+            name, words, _ = self.templates[i]
+            version = next((text[slice(*span)] for span in spans[first : last + 1] if text[span[0]].isdigit()), None)
+            begin = spans[first][0]
+            out.append(
+                {
+                    "license": name,
+                    "version": version,
+                    "begin": begin,
+                    "length": spans[last][1] - begin,
+                    "saved": saved,
+                    "missing": [words[k] for k in missing],
+                    "added": [text[slice(*spans[k])] for k in added],
+                }
             )
-            best = None
-            for saved, i in ranked[:_TRIED]:
-                name, words, length, _ = self.templates[i]
-                found = self._compared(text, begin, words, length)
-                if found and (best is None or len(found[3]) + len(found[4]) < len(best["missing"]) + len(best["added"])):
-                    start, size, version, missing, added = found
-                    best = {"license": name, "version": version, "begin": start, "length": size, "saved": saved, "missing": missing, "added": added}
-            if best:
-                out.append(best)
-                after = best["begin"] + best["length"]
-                line_end = -1
-        return out
+        return sorted(out, key=lambda notice: notice["begin"])
 
 
 def license_notices(
