@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexicount.llm import benchmark_overlap, exact_copies, language_id, license_notices, ngram_jaccard, piece_tokens, surrogates, text_quality, toxicity
+from lexicount.sources.locations import written_table
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -73,9 +74,9 @@ def text_quality_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def documents_with_surrogates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document with its personal data replaced; the key comes from SURROGATE_KEY."""
+    """Every document with its personal data replaced, one to one; the key comes from SURROGATE_KEY."""
     key = os.environ.get("SURROGATE_KEY", "set SURROGATE_KEY to a secret").encode()
-    return surrogates.with_surrogates(_table(spark, tables_dir, "documents"), key)
+    return surrogates.checked(written_table(surrogates.with_surrogates(_table(spark, tables_dir, "documents"), key), "surrogates"))
 
 
 def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 A surrogate is a keyed permutation of all values of one format: digits become
 digits, letters become letters of the same script and case, vowels stay
-vowels, and given names stay within the names of one gender.  The same value
+vowels, and given names stay within the names of one gender.  The parts of a
+name are replaced one by one, wherever they stand in a document that names the
+person with a title or a common given name.  The same value
 gets the same surrogate in every document, and different values never share
 one, without any table of assignments; ``colliding`` checks this on the
 results.  Check digits, number ranges and separators are kept valid.
@@ -19,7 +21,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: What is looked for, first match first.  Names need a title before them.
+#: Given names by gender.
+_GIVEN = [
+    ["Anna", "Clara", "Elena", "Emma", "Ines", "Julia", "Laura", "Lucia", "Maria", "Nina", "Olivia", "Paula", "Sara", "Sofia"],
+    ["Adam", "Bruno", "Daniel", "David", "Felix", "Hugo", "Jonas", "Leo", "Lucas", "Martin", "Oscar", "Paul", "Simon", "Victor"],
+]
+_KNOWN = "|".join(name for gender in _GIVEN for name in gender)
+_TITLE = "(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Monsieur|Madame|Señora?)"
+_CAPITALIZED = r"[^\W\d_a-z][^\W\d_]+(?:-[^\W\d_a-z][^\W\d_]+)*"
+
+#: What is looked for, first match first.  Names begin after a title or with a common given name.
 PATTERNS = {
     "email": r"(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
     "secret": r"\b(?=[0-9a-fA-F]*\d)(?=\d*[a-fA-F])[0-9a-fA-F]{32,}\b",
@@ -28,22 +39,24 @@ PATTERNS = {
     "phone": r"\+\d{1,3}[ -]?(?:\(\d{1,4}\)[ -]?)?\d(?:[ -]?\d){5,11}(?!\d)|(?<!\d)\(\d{3}\) ?\d{3}-\d{4}(?!\d)",
     "card": r"(?<![\d-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\d-])",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "name": r"(?:\b(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Monsieur|Madame|Señor|Señora)\.? )(?P<name>[^\W\d_a-z][^\W\d_]+(?: [^\W\d_a-z][^\W\d_]+){0,2})",
+    "name": rf"(?:(?:\b{_TITLE}\.? )+|\b(?=(?:{_KNOWN}) [^\W\d_a-z][^\W\d_]))(?P<name>{_CAPITALIZED}(?: {_CAPITALIZED}){{0,2}})",
 }
 #: A line without any of these holds none of the patterns.
-_CUE = re.compile(r"[@\d]|(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Monsieur|Madame|Señora?)[. ]|[a-fA-F]{32}")
+_CUE = re.compile(rf"[@\d]|{_TITLE}[. ]|(?:{_KNOWN}) |[a-fA-F]{{32}}")
+_LETTERS_ONLY = re.compile(r"[^\W\d_]+")
 _ANY = re.compile("|".join(f"(?P<kind_{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
 
-#: Given names by gender.
-_GIVEN = [
-    ["Anna", "Clara", "Elena", "Emma", "Ines", "Julia", "Laura", "Lucia", "Maria", "Nina", "Olivia", "Paula", "Sara", "Sofia"],
-    ["Adam", "Bruno", "Daniel", "David", "Felix", "Hugo", "Jonas", "Leo", "Lucas", "Martin", "Oscar", "Paul", "Simon", "Victor"],
-]
 #: Letters that may stand for each other; each group also has its capitals.
 _LETTERS = ["aeiou", "bcdfghjklmnpqrstvwxyz", "áéíóú", "àèìòù", "âêîôû", "äöü", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ"]
 _GROUPS = ["0123456789", *(x for group in _LETTERS for x in (group, group.upper()))]
 _GROUP_OF = {letter: (group, at) for group in _GROUPS for at, letter in enumerate(group)}
-_HEX = {"0": "0123456789abcdef", "A": "0123456789ABCDEF"}
+_HEX = ["0123456789abcdef", "0123456789ABCDEF", "0123456789abcdefABCDEF"]
+
+
+def _usual(part: str) -> str:
+    """A part of a name with only its first letter in capitals, if all were."""
+    usual = part.capitalize()
+    return usual if len(part) > 1 and usual.upper() == part else part
 
 
 def _luhn(digits: list[int]) -> int:
@@ -64,8 +77,8 @@ class Surrogates:
         half = (len(values) + 1) // 2
         for step in range(8):
             moving, fixed = (range(half), values[half:]) if step % 2 == 0 else (range(half, len(values)), values[:half])
-            told = f"{tweak}|{step}|{sizes}|{fixed}".encode()
-            shifts = b"".join(hmac.digest(self.key, told + bytes([n]), "sha256") for n in range(len(values) // 8 + 1))
+            told = hmac.digest(self.key, f"{tweak}|{step}|{sizes}|{fixed}".encode(), "sha256")
+            shifts = b"".join(hmac.digest(self.key, told + n.to_bytes(4), "sha256") for n in range(len(values) // 8 + 1))
             for k, at in enumerate(moving):
                 values[at] = (values[at] + int.from_bytes(shifts[4 * k : 4 * k + 4])) % sizes[at]
         return values
@@ -80,13 +93,19 @@ class Surrogates:
             out[i] = group[at]
         return "".join(out)
 
-    def _name(self, text: str) -> str:
-        first, *rest = text.split(" ")
+    def _name_part(self, part: str) -> str:
+        """Another given name of the same gender, or else letters that end in "a" only if the part does."""
+        usual = _usual(part)
+        if usual != part:
+            return self._name_part(usual).upper()
         for gender in _GIVEN:
-            if first in gender and rest:
+            if part in gender:
                 order = sorted(gender, key=lambda name: hmac.digest(self.key, name.encode(), "sha256"))
-                return " ".join([order[gender.index(first)], *(self._letters(part, "name") for part in rest)])
-        return self._letters(text, "name")
+                return order[order.index(part) - 1]
+        new = self._letters(part, "name")
+        while any(new in gender for gender in _GIVEN) or new.endswith("a") != part.endswith("a"):
+            new = self._letters(new, "name")
+        return new
 
     def of(self, kind: str, value: str) -> str:
         """The surrogate of a value; the same for each of its occurrences."""
@@ -100,9 +119,12 @@ class Surrogates:
         if kind == "ip":
             return ".".join(map(str, self._permuted([int(part) for part in value.split(".")], [256] * 4, kind)))
         if kind == "secret":
-            alphabet = _HEX["0" if value == value.lower() else "A"]
-            flat = value if value in (value.lower(), value.upper()) else value.upper()
-            return self._letters(flat, kind, {letter: (alphabet, at) for at, letter in enumerate(alphabet)})
+            case = 0 if value == value.lower() else 1 if value == value.upper() else 2
+            groups = {letter: (_HEX[case], at) for at, letter in enumerate(_HEX[case])}
+            new = self._letters(value, f"{kind}{case}", groups)
+            while case == 2 and new in (new.lower(), new.upper()):
+                new = self._letters(new, f"{kind}{case}", groups)
+            return new
         if kind == "card":
             digits = [int(d) for d in value if d.isdigit()]
             if _luhn(digits[:-1]) == digits[-1]:
@@ -114,7 +136,7 @@ class Surrogates:
             country = re.match(r"\+\d{1,3}(?=[ (-])|\+\d", value)[0]
             return country + self._letters(value[len(country) :], f"phone{country}")
         if kind == "name":
-            return self._name(value)
+            return _LETTERS_ONLY.sub(lambda part: self._name_part(part[0]), value)
         if kind == "email":
             name, _, domain = value.rpartition("@")
             host, _, top = domain.rpartition(".")
@@ -131,18 +153,33 @@ class Surrogates:
     def replace(self, text: str) -> tuple[str, list[dict]]:
         """The text with all personal data replaced, and the kind, surrogate and new place of each."""
         out, found, end, length = [], [], 0, 0
-        for match in self._matches(text):
-            kind = next(k for k in PATTERNS if match[f"kind_{k}"] is not None)
-            begin, stop = match.span("name") if kind == "name" else match.span()
-            new = self.of(kind, text[begin:stop])
+        for kind, begin, stop in self._places(text):
+            value = text[begin:stop]
+            new = self.of(kind, value)
             out += [text[end:begin], new]
             length += begin - end
-            value = hmac.digest(self.key, f"{kind}|{text[begin:stop]}".encode(), hashlib.sha256).hex()
-            found.append({"kind": kind, "surrogate": new, "begin": length, "value": value})
+            same = ".".join(str(int(part)) for part in value.split(".")) if kind == "ip" else value
+            told = hmac.digest(self.key, f"{kind}|{same}".encode(), hashlib.sha256).hex()
+            found.append({"kind": kind, "surrogate": new, "begin": length, "value": told})
             length += len(new)
             end = stop
         return "".join([*out, text[end:]]), found
 
+    def _places(self, text: str) -> list[tuple[str, int, int]]:
+        """Kind, begin and end of all personal data, with every other mention of the names found."""
+        places = []
+        for match in self._matches(text):
+            kind = next(k for k in PATTERNS if match[f"kind_{k}"] is not None)
+            places.append((kind, *(match.span("name") if kind == "name" else match.span())))
+        names = {_usual(part) for kind, begin, stop in places if kind == "name" for part in _LETTERS_ONLY.findall(text[begin:stop])}
+        if not names:
+            return places
+        mentions, at = [], 0
+        for _, begin, stop in [*places, ("", len(text), len(text))]:
+            mentions += [("name", *word.span()) for word in _LETTERS_ONLY.finditer(text, at, begin) if _usual(word[0]) in names]
+            at = stop
+        return sorted(places + mentions, key=lambda place: place[1])
+
     @staticmethod
     def _matches(text: str) -> Iterator[re.Match]:
         at = 0
@@ -160,7 +197,8 @@ def with_surrogates(docs: DataFrame, key: bytes, id_column: str = "doc_id", text
     """Each document's text with surrogates in place of personal data, and its ``entities``.
 
     Entities have their kind, surrogate and place in the new text, and a keyed
-    hash of the original value, which itself is nowhere in the result.  Null
+    hash of the original value, which itself is nowhere in the result.  A person
+    whom the document never names with a title or a common given name is not found.  Null
     texts stay null and have no entities; texts are read in full.  Rows are
     independent: repeated rows and null ids pass through, and other columns are
     ignored.  Keep ``key`` secret: it gives the original values back.
@@ -182,6 +220,13 @@ def with_surrogates(docs: DataFrame, key: bytes, id_column: str = "doc_id", text
     return out.withColumnsRenamed({"id": id_column, "text": text_column})
 
 
+def checked(replaced: DataFrame) -> DataFrame:
+    """``replaced`` itself, after an error if any of its surrogates collide; it is read twice."""
+    if broken := colliding(replaced).limit(5).collect():
+        raise ValueError(f"surrogates are not one to one: {broken}")
+    return replaced
+
+
 def colliding(replaced: DataFrame) -> DataFrame:
     """Surrogates that stand for several values, and values with several surrogates; none, unless the rules are broken."""
     pairs = replaced.select(F.explode("entities").alias("e")).select("e.kind", "e.surrogate", "e.value").distinct()
