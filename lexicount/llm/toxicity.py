@@ -23,14 +23,12 @@ from lexicount.llm.id_filter import possible_rows
 from lexicount.llm.letter_models import KneserNey, WordGrams
 from lexicount.sources.locations import written_table
 
-#: Labelled documents used for fitting at most; a larger set is sampled by a hash of the id.
-FIT_ROWS = 1_000_000
 #: One labelled document in this many is kept from the models and fits the curve.
 _CURVE_SHARE = 5
 #: Log-likelihood difference that a word must exceed to count as evidence.
 _CHANCE = 2.0
-#: Documents that fit the curve at most.
-_CURVE_ROWS = 50_000
+#: Documents of each class that fit the curve, about, if there are more.
+CURVE_ROWS = 25_000
 
 
 def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,15 +79,20 @@ class ToxicityModel:
     def __init__(self, docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic"):
         """``labels`` holds ids and labels 0 or 1; null labels and unknown ids are ignored.
 
-        Without examples of both classes every score is 0.
+        Without examples of both classes every score is 0.  A class with too few
+        examples to both teach the models and fit the curve is an error.
         """
         known = labels.select(F.col(f"`{id_column}`").alias("label_id"), F.col(f"`{label_column}`").cast("int").alias("toxic"))
         known = known.where("toxic in (0, 1) and label_id is not null")
-        rows = max(known.count(), 1)
-        if rows > FIT_ROWS:
-            known = known.where(F.pmod(F.xxhash64("label_id"), F.lit(rows)) < FIT_ROWS)
         texts = docs.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{text_column}`").alias("text"))
-        own = F.pmod(F.xxhash64("label_id", F.lit("curve")), F.lit(_CURVE_SHARE)) == 0
+        place = F.xxhash64("label_id", F.lit("curve"))
+        own, fits = F.lit(False), F.lit(False)
+        for toxic, rows, first in known.groupBy("toxic").agg(F.count(F.lit(1)), F.min(place)).collect():
+            # At least one document of each class fits the curve.
+            held = (F.col("toxic") == toxic) & ((F.pmod(place, F.lit(_CURVE_SHARE)) == 0) | (place == first))
+            own |= held
+            sample = F.pmod(F.xxhash64("label_id", F.lit("fit")), F.lit(max(rows, 1))) < CURVE_ROWS * _CURVE_SHARE
+            fits |= held & (sample | (place == first))
 
         def labelled(part: DataFrame) -> DataFrame:
             return possible_rows(texts, "id", part).join(part, F.col("id") == F.col("label_id")).select("text", "toxic")
@@ -99,10 +102,11 @@ class ToxicityModel:
         table = counts.orderBy("gram").toPandas()
         both = table[["ordinary", "toxic"]].to_numpy(dtype=np.int64).T
         self.models = KneserNey(table["gram"].to_numpy(dtype=np.int64), both)
-        share = min(1.0, _CURVE_ROWS * _CURVE_SHARE / rows)
-        fit = labelled(known.where(own).where(F.pmod(F.xxhash64("label_id", F.lit("fit")), F.lit(1_000_000)) < int(share * 1_000_000)))
-        seen = self._with_evidence(fit, "text").select("toxic", "__evidence").toPandas()
-        ready = bool((both.sum(axis=1) > 0).all())
+        seen = self._with_evidence(labelled(known.where(fits)), "text").select("toxic", "__evidence").toPandas()
+        taught, fitted = both.sum(axis=1) > 0, np.isin((0, 1), seen["toxic"])
+        ready = bool((taught & fitted).all())
+        if not ready and (taught | fitted).all():
+            raise ValueError(f"too few labelled documents: classes {np.flatnonzero(taught)} teach the models, {np.flatnonzero(fitted)} fit the curve")
         self.curve = _curve(seen["__evidence"].to_numpy(dtype=float), seen["toxic"].to_numpy(dtype=float)) if ready else (0.0, -30.0)
 
     def _with_evidence(self, docs: DataFrame, text_column: str) -> DataFrame:
