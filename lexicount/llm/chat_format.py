@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TURNS = "array<struct<role:string,text:string>>"
+#: The JSON parser otherwise refuses strings above 20 million characters.
+_ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
 
 
 @dataclass(frozen=True)
@@ -43,10 +45,10 @@ class Layout:
     def read(self, record: Column) -> Column:
         """The turns of a JSON record of this layout."""
         if not self.items:
-            fields = F.from_json(record, ", ".join(f"`{field}` string" for _, field in self.turns))
+            fields = F.from_json(record, ", ".join(f"`{field}` string" for _, field in self.turns), _ANY_LENGTH)
             return F.array(*(F.struct(F.lit(role).alias("role"), fields[field].alias("text")) for role, field in self.turns))
         name, role, text = self.items
-        listed = F.from_json(record, f"`{name}` array<struct<`{role}`:string,`{text}`:string>>")[name]
+        listed = F.from_json(record, f"`{name}` array<struct<`{role}`:string,`{text}`:string>>", _ANY_LENGTH)[name]
 
         def turn(item: Column) -> Column:
             known = item[role]
@@ -71,7 +73,11 @@ LAYOUTS = {
 
 def field_paths(record: Column) -> Column:
     """The nested field paths of a JSON record, without the types of single values; null if it is not JSON."""
-    return F.regexp_replace(F.schema_of_variant(F.try_parse_json(record)), r": (?!OBJECT|ARRAY)[A-Z_]+(\([0-9,]+\))?", "")
+    # Variants cannot hold very long strings; the paths are the same with shorter ones.
+    plain = F.regexp_replace(record, r'\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})', "_")
+    short = F.regexp_replace(plain, r'[^"\\\x00-\x1f]{1000,}', "_")
+    variant = F.coalesce(F.try_parse_json(record), F.try_parse_json(short))
+    return F.regexp_replace(F.schema_of_variant(variant), r": (?!OBJECT|ARRAY)[A-Z_]+(\([0-9,]+\))?", "")
 
 
 def with_turns(records: DataFrame, record_column: str = "record", layouts: dict[str, Layout] = LAYOUTS) -> DataFrame:
@@ -146,9 +152,7 @@ def format_conversations(rows: DataFrame, id_column: str = "conv_id", turn_colum
     names = ((turn_column, "turn"), (role_column, "role"), (text_column, "text"))
     turn = F.struct(*((F.col(f"`{old}`") if new == "turn" else F.coalesce(F.col(f"`{old}`"), F.lit(""))).alias(new) for old, new in names))
     listed = rows.select(F.col(f"`{id_column}`").alias("id"), turn.alias("t")).groupBy("id").agg(F.sort_array(F.collect_list("t")).alias("turns"))
-    message = F.transform("turns", lambda t: F.struct(t["role"].alias("role"), t["text"].alias("content")))
-    records = listed.select("id", F.to_json(F.struct(message.alias("messages"))).alias("record"))
-    pieces = with_turns(records).select("id", render(F.col("turns")).alias("pieces"))
+    pieces = listed.select("id", render(F.col("turns")).alias("pieces"))
     return pieces.select(F.col("id").alias(id_column), F.array_join("pieces.text", "").alias("formatted"), "pieces")
 
 
