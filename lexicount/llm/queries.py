@@ -14,7 +14,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexicount.llm import benchmark_overlap, exact_copies, language_id, license_notices, ngram_jaccard, piece_tokens, surrogates, text_quality, toxicity
+from lexicount.llm import (
+    benchmark_overlap,
+    byte_tokens,
+    exact_copies,
+    language_id,
+    license_notices,
+    ngram_jaccard,
+    piece_tokens,
+    surrogates,
+    text_quality,
+    token_alignment,
+    toxicity,
+)
 from lexicount.sources.locations import written_table
 
 
@@ -22,6 +34,10 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
@@ -100,3 +116,32 @@ def token_digests(spark: SparkSession, tables_dir: str, model_path: str | None =
         F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def byte_token_digests(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Byte-level BPE ids of every document and the text they decode to, as digests.
+
+    The model is the 50,000-token vocabulary in the folder that TOKENIZER_DIR
+    names, unless a path is given.
+    """
+    model = byte_tokens.ByteModel(model_path or _tokenizer("byte_bpe_50k.json"))
+    found = byte_tokens.encode_documents(_table(spark, tables_dir, "documents"), model, decode=True)
+    return found.select(
+        "doc_id",
+        F.size("token_ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def token_alignments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alignment of byte-level and SentencePiece tokens in every document, weighed by the corpus-wide links.
+
+    The models are those in the folder that TOKENIZER_DIR names.
+    """
+    first, second = byte_tokens.ByteModel(_tokenizer("byte_bpe_50k.json")), piece_tokens.PieceModel(_tokenizer("piece_bpe_32k.model"))
+    aligned = token_alignment.align_documents(_table(spark, tables_dir, "documents"), first, second)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("token_groups", 256)).otherwise("").alias("groups_sha256")
+    return token_alignment.with_link_counts(aligned.select("doc_id", "n_a", "n_b", "n_groups", digest, "links", "times"), second.size).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
