@@ -22,14 +22,14 @@ from pyspark.sql import DataFrame
 
 from lexicount.llm.hashed_words import slices
 
-#: How this kind of tokenizer cuts a text into words before any merge.
-_WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: How this kind of tokenizer cuts a text into words before any merge; the most frequent kind comes first.
+_WORD = regex.compile(r" ?\p{L}++| ?\p{N}++|'(?:s|t|re|ve|m|ll|d)| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+")
 _NEVER = 1 << 40
 #: Marks a special token among the words; no text holds this lone surrogate.
 _MARK = "\udc00"
 #: Encoded words, and judged pairs of tokens, that a task remembers before it starts afresh.
 _REMEMBERED = 300_000
-_PAIRS = 2_000_000
+_PAIRS = 1_000_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -90,7 +90,6 @@ class ByteModel:
             made = self.made[i]
             if made < 0 or (self.surface[a] in self.ids and self.surface[b] in self.ids and self.stay_apart(a, b, made)):
                 self.ids[self.surface[i]] = i
-        self.lengths = sorted({len(token) for token in self.ids}, reverse=True)
 
     def stay_apart(self, left: int, right: int, before: int = _NEVER) -> bool:
         """Whether no merge whose turn comes before ``before`` joins the bytes of two neighbouring tokens.
@@ -125,6 +124,10 @@ class ByteEncoder:
     def __init__(self, model: ByteModel):
         self.model = model
         self.apart: dict[int, bool] = {}
+        #: A state stands for the longest end of what was read that begins a token; with it go all tokens that end there.
+        self.starts = {token[:k] for token in model.ids for k in range(1, len(token) + 1)}
+        self.states, self.read, self.endings = {b"": 0}, [b""], [[]]
+        self.steps: dict[int, int] = {}
         special = "|".join(map(regex.escape, sorted(model.special, key=len, reverse=True)))
         self.special = regex.compile(f"({special})") if special else None
         self._forget()
@@ -141,51 +144,61 @@ class ByteEncoder:
         self.ids = np.array(list(self.model.special.values()), dtype=np.int32)
         self.bounds = np.arange(len(self.ids) + 1)
 
-    def _last_token(self, word: bytes, end: int, last: list[int]) -> int:
-        """The last token of ``word[:end]``, given those of all shorter prefixes."""
-        ids, apart, size = self.model.ids, self.apart, self.model.size
-        for length in self.model.lengths:
-            if length > end:
-                continue
-            token = ids.get(word[end - length : end])
-            if token is None:
-                continue
-            if length == end:
-                return token
-            pair = last[end - length] * size + token
-            fits = apart.get(pair)
-            if fits is None:
-                fits = apart[pair] = self.model.stay_apart(last[end - length], token)
-            if fits:
-                return token
-        raise AssertionError("every byte is a token")
+    def _step(self, state: int, byte: int) -> int:
+        """The state after one more byte, worked out once for each pair of state and byte."""
+        text = self.read[state] + bytes((byte,))
+        while text not in self.starts:
+            text = text[1:]
+        after = self.states.setdefault(text, len(self.read))
+        if after == len(self.read):
+            ids = self.model.ids
+            self.read.append(text)
+            self.endings.append([(len(text) - k, ids[text[k:]]) for k in range(len(text)) if text[k:] in ids])
+        self.steps[state << 8 | byte] = after
+        return after
 
     def encode_words(self, words: list[str]) -> tuple[list[int], list[int]]:
         """Ids of all words in one list and the number of ids of each word.
 
-        In byte order, words list the leaves of their trie depth first: the
-        states on the path to the previous word's branching point still hold.
+        In byte order, words list the leaves of their trie depth first: what
+        holds for the path to the previous word's branching point still does.
+        A prefix ends in the one token that stays apart from the token before.
         """
-        surface = self.model.surface
+        surface, size, apart, steps, endings = self.model.surface, self.model.size, self.apart, self.steps, self.endings
         coded = [word.encode("utf-8", "surrogatepass") for word in words]
         found: list[list[int]] = [[]] * len(words)
-        last, before = [-1], b""
+        last, states, before = [-1], [0], b""
         for at in sorted(range(len(words)), key=coded.__getitem__):
             word = coded[at]
             shared, most = 0, min(len(word), len(before))
             while shared < most and word[shared] == before[shared]:
                 shared += 1
-            del last[shared + 1 :]
-            for end in range(shared + 1, len(word) + 1):
-                last.append(self._last_token(word, end, last))
+            del last[shared + 1 :], states[shared + 1 :]
+            state = states[shared]
+            for end in range(shared, len(word)):
+                byte = word[end]
+                after = steps.get(state << 8 | byte)
+                state = self._step(state, byte) if after is None else after
+                for length, token in endings[state]:
+                    begin = end + 1 - length
+                    if not begin:
+                        break
+                    pair = last[begin] * size + token
+                    fits = apart.get(pair)
+                    if fits is None:
+                        fits = apart[pair] = self.model.stay_apart(last[begin], token)
+                    if fits:
+                        break
+                last.append(token)
+                states.append(state)
             end, ids = len(word), []
             while end:
                 ids.append(last[end])
                 end -= len(surface[last[end]])
             found[at] = ids[::-1]
             before = word
-        if len(self.apart) > _PAIRS:
-            self.apart.clear()
+        if len(apart) > _PAIRS:
+            apart.clear()
         return [i for ids in found for i in ids], [len(ids) for ids in found]
 
     def _words(self, text: str, special: bool) -> list[str]:

@@ -31,6 +31,8 @@ from lexicount.sources.locations import written_table
 FREQUENT = 1 << 17
 #: A group with more links than this is counted by its distinct tokens.
 _LARGE = 1 << 12
+#: Bytes of text that are aligned at once.
+_SLICE = 1 << 20
 
 
 def shared_ends(ends: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -139,15 +141,13 @@ def align_documents(docs: DataFrame, first: ByteModel, second: PieceModel, id_co
         lengths = tuple(np.array(list(map(len, model.surface)), dtype=np.int64) for model in (first, second))
         numerals = [f"{i}{mark}" for i in range(max(first.size, second.size)) for mark in ",|;"]
         nothing = np.zeros(0, np.int32)
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", _SLICE):
             texts = [f" {text}" if text else None for text in part.column("text").to_pylist()]
             one = encoders[0].encode(texts, special=False)
             other = [ids[:-1] for ids in encoders[1].encode([text and text[1:] for text in texts])]
             for k, text in enumerate(texts):
-                kept = text and all(
-                    b"".join(map(model.surface.__getitem__, ids[k].tolist())) == text.encode() for model, ids in ((first, one), (second, other))
-                )
-                if not kept:
+                # Byte-level tokens always keep the text.
+                if text and b"".join(map(second.surface.__getitem__, other[k].tolist())) != text.encode():
                     one[k] = other[k] = nothing
             groups = TokenGroups(one, other, lengths)
             bounds, pairs, times = groups.links(second.size)
