@@ -13,6 +13,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+_REMOVE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder.
@@ -44,7 +46,15 @@ def written_table(df: DataFrame, name: str) -> DataFrame:
 
     Used where one result feeds several outputs (a text file and the typed
     rows), so it is computed once and its lineage ends at the written files.
+    Nothing reads the write's shuffle files again, so Spark removes them at
+    once; a job of many steps holds those of one step at a time.
     """
-    path = fresh_location(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    spark = df.sparkSession
+    path = fresh_location(spark, name)
+    before = spark.conf.get(_REMOVE_SHUFFLE_FILES, "false")
+    spark.conf.set(_REMOVE_SHUFFLE_FILES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_REMOVE_SHUFFLE_FILES, before)
+    return spark.read.parquet(path)
