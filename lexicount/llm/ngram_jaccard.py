@@ -9,12 +9,12 @@ over a partition of the universe of n-grams:
    difference (its subset and all subsets with one member deleted are indexed).
    If the tolerances add up to more than H, two similar sets share an index
    key.  ``size_bands`` chooses the mix with the lowest expected cost.
-2. Sets that share a key are compared by 4096-bit parity maps, whose distance
-   never exceeds the number of differing members, so no similar pair is lost.
-   Of a group of candidates only a spanning forest of the closest pairs is
-   checked at first; a second pass checks the pairs that this left apart.
-   Thousands of copies of one text thus cost a few checks each.
-3. Each remaining pair is checked on its whole n-gram sets.
+2. Sets that share a key are compared by parity maps, whose distance never
+   exceeds the number of differing members, so no similar pair is lost.  Of a
+   group of candidates only a spanning forest of the closest pairs is checked
+   at first; where that left out pairs, a second pass checks those that are
+   still apart.  Thousands of copies of one text thus cost a few checks each.
+3. Each pair found is checked on its whole n-gram sets.
 
 Equal sets are one class throughout and are never expanded into pairs.
 """
@@ -36,7 +36,9 @@ from lexicount.llm.hashed_words import WHITE_SPACE, HashedWords, hashed_words, m
 from lexicount.llm.id_filter import possible_rows, rows_without
 from lexicount.sources.locations import written_table
 
+#: Bits of the widest parity map; smaller sets have narrower ones, of their size or more.
 _MAP_BITS = 4096
+_LEAST_BITS = 256
 #: Candidate groups above this size are compared in tiles of at most twice as many sets.
 TILE = 2048
 #: Assumed share of all documents that hold one and the same stock passage; only steers the cost model.
@@ -120,6 +122,17 @@ def _names(sets: HashedWords) -> np.ndarray:
     return mixed(_sums(mixed(sets.hashes), sets)).view(np.int64)
 
 
+def _folded(maps: list[bytes], width: int) -> np.ndarray:
+    """Parity maps as rows of ``width`` 64-bit words; wider ones are folded, which never raises a distance."""
+    sizes = np.fromiter(map(len, maps), np.int64, len(maps))
+    out = np.empty((len(maps), width), dtype=np.uint64)
+    for size in np.unique(sizes):
+        rows = np.flatnonzero(sizes == size)
+        bits = np.frombuffer(b"".join([maps[i] for i in rows.tolist()]), np.uint64)
+        out[rows] = np.bitwise_xor.reduce(bits.reshape(len(rows), -1, width), axis=1)
+    return out
+
+
 def _describe(words: int):
     """Per document: id, set size, a 128-bit name of the set, and its parity map."""
 
@@ -130,8 +143,9 @@ def _describe(words: int):
             second = _sums(mixed(~sets.hashes), sets).view(np.int64)
             spot = (mixed(sets.hashes + np.uint64(1)) % np.uint64(_MAP_BITS)).astype(np.int64)
             spot += np.repeat(np.arange(len(sizes)) * _MAP_BITS, sizes)
-            bits = np.packbits((np.bincount(spot, minlength=len(sizes) * _MAP_BITS) & 1).astype(np.uint8)).tobytes()
-            maps = [bits[i : i + _MAP_BITS // 8] for i in range(0, len(bits), _MAP_BITS // 8)]
+            bits = np.packbits((np.bincount(spot, minlength=len(sizes) * _MAP_BITS) & 1).astype(np.uint8)).reshape(len(sizes), -1)
+            widths = 1 << np.ceil(np.log2(np.clip(sizes, _LEAST_BITS, _MAP_BITS))).astype(np.int64)
+            maps = [np.bitwise_xor.reduce(b.reshape(-1, w // 8)).tobytes() for b, w in zip(bits, widths.tolist(), strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [part.column("id"), pa.array(sizes), pa.array(_names(sets)), pa.array(second), pa.array(maps, pa.binary())],
                 ["id", "n", "set", "set2", "bits"],
@@ -240,22 +254,18 @@ def _pair_batch(pairs: set[tuple[int, int]], names: list[str]) -> pa.RecordBatch
 
 
 def _groups(batches: Iterator[pa.RecordBatch], columns: list[str]) -> Iterator[list[np.ndarray]]:
-    """Runs of rows with equal (key, tile) in sorted batches; a run may span batches."""
+    """Maps and other columns of the rows with equal (key, tile) in sorted batches; a run may span batches."""
     held: list[pa.RecordBatch] = []
 
     def cut(table: pa.Table, last: bool) -> Iterator[list[np.ndarray]]:
         key, tile = (table.column(c).to_numpy() for c in ("key", "tile"))
         edges = np.flatnonzero((key[1:] != key[:-1]) | (tile[1:] != tile[:-1])) + 1
         edges = np.concatenate((np.zeros(1, np.int64), edges, np.full(int(last), len(key), np.int64)))
-        arrays = [
-            np.frombuffer(b"".join(table.column(c).to_pylist()), np.uint64).reshape(len(key), -1)
-            if c == "bits"
-            else table.column(c).to_numpy()
-            for c in columns
-        ]
+        arrays = [table.column(c).to_numpy() for c in columns]
         for begin, end in zip(edges[:-1], edges[1:], strict=True):
             if end - begin > 1:
-                yield [a[begin:end] for a in arrays]
+                maps = table.column("bits").slice(begin, end - begin).to_pylist()
+                yield [_folded(maps, min(map(len, maps)) // 8), *(a[begin:end] for a in arrays)]
         held[:] = [] if last else table.slice(int(edges[-1])).combine_chunks().to_batches()
 
     for batch in batches:
@@ -277,7 +287,8 @@ def _near_rows(sizes, bits, limit):
     unrelated sets of these sizes still lie too far apart.
     """
     total = 2 * int(sizes.max())
-    width = next((w for w in (4, 8, 16, 32) if 32 * w * -math.expm1(-total / (32 * w)) > 1.5 * limit(total)), 64)
+    most = bits.shape[1]
+    width = next((w for w in (4, 8, 16, 32) if w < most and 32 * w * -math.expm1(-total / (32 * w)) > 1.5 * limit(total)), most)
     narrow = np.ascontiguousarray(np.bitwise_xor.reduce(bits.reshape(len(bits), -1, width), axis=1).T)
 
     def near(i: int, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -290,22 +301,27 @@ def _near_rows(sizes, bits, limit):
     return near
 
 
-def _closest_pairs(names, sizes, bits, limit) -> Iterator[tuple[int, int]]:
-    """A spanning forest of the pairs whose maps allow the threshold, closest first."""
+def _closest_pairs(bits, names, sizes, limit) -> Iterator[tuple[int, int] | None]:
+    """A spanning forest of the pairs whose maps allow the threshold, closest first; then None if it leaves any out."""
     near = _near_rows(sizes, bits, limit)
     left = np.ones(len(names), dtype=bool)
     gap, parent, at = np.full(len(names), 1 << 40), np.zeros(len(names), np.int64), 0
+    left_out = 0
     for _ in range(len(names) - 1):
         left[at] = False
         rows, excess = near(at, left)
+        left_out += len(rows)
         nearer = excess < gap[rows]
         gap[rows[nearer]], parent[rows[nearer]] = excess[nearer], at
         at = int(np.argmin(np.where(left, gap, 1 << 41)))
         if gap[at] <= 0:
+            left_out -= 1
             yield names[parent[at]], names[at]
+    if left_out:
+        yield None
 
 
-def _pairs_apart(names, sizes, bits, parts, limit) -> Iterator[tuple[int, int]]:
+def _pairs_apart(bits, names, sizes, parts, limit) -> Iterator[tuple[int, int]]:
     """All pairs of different parts whose maps allow the threshold."""
     if (parts == parts[0]).all():
         return
@@ -317,19 +333,25 @@ def _pairs_apart(names, sizes, bits, parts, limit) -> Iterator[tuple[int, int]]:
 
 
 def _candidates(percent: int, apart: bool):
+    """Pairs to check; without ``apart``, also the keys (with no second member) of groups that need another pass."""
+
     def limit(sizes: np.ndarray) -> np.ndarray:
         return (100 - percent) * sizes // (100 + percent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs: set[tuple[int, int]] = set()
-
-        for group in _groups(batches, ["set", "n", "bits", *["part"] * apart]):
-            found = _pairs_apart(*group, limit) if apart else _closest_pairs(*group, limit)
-            for a, b in found:
-                pairs.add((min(a, b), max(a, b)))
+        unfinished: set[int] = set()
+
+        for bits, key, *group in _groups(batches, ["key", "set", "n", *["part"] * apart]):
+            for pair in (_pairs_apart if apart else _closest_pairs)(bits, *group, limit):
+                if pair is None:
+                    unfinished.add(int(key[0]))
+                    continue
+                pairs.add((min(pair), max(pair)))
                 if len(pairs) >= 100_000:
                     yield _pair_batch(pairs, ["a", "b"])
         yield _pair_batch(pairs, ["a", "b"])
+        yield pa.RecordBatch.from_arrays([pa.array(sorted(unfinished), pa.int64()), pa.nulls(len(unfinished), pa.int64())], ["a", "b"])
 
     return run
 
@@ -339,11 +361,15 @@ def _near_enough(classes: DataFrame, pairs: DataFrame, percent: int) -> DataFram
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            one, other = (
-                np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(batch.num_rows, -1) for c in ("bits_a", "bits_b")
-            )
+            maps = [batch.column(c).to_pylist() for c in ("bits_a", "bits_b")]
+            widths = np.array([min(map(len, both)) // 8 for both in zip(*maps, strict=True)])
             sizes = batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy()
-            near = np.bitwise_count(one ^ other).sum(axis=1, dtype=np.int64) <= (100 - percent) * sizes // (100 + percent)
+            near = np.zeros(batch.num_rows, dtype=bool)
+            for width in np.unique(widths):
+                rows = np.flatnonzero(widths == width)
+                one, other = (_folded([side[i] for i in rows.tolist()], width) for side in maps)
+                apart = np.bitwise_count(one ^ other).sum(axis=1, dtype=np.int64)
+                near[rows] = apart <= (100 - percent) * sizes[rows] // (100 + percent)
             yield batch.select(["a", "b"]).filter(pa.array(near))
 
     maps = classes.select("set", "n", "bits")
@@ -428,16 +454,22 @@ def similar_documents(
     met = written_table(met, "sets-met")
     few = _near_enough(classes, met.where("key is null").select("a", "b").distinct(), percent)
     members = met.where("key is not null").select("key", F.col("a").alias("set"), "together").distinct()
-    members = members.join(classes.select("set", "n", "bits"), "set")
-    pairs = _tiled(members, tile).mapInArrow(_candidates(percent, apart=False), "a bigint, b bigint")
-    checked = written_table(pairs.union(few).distinct(), "close-pairs")
+    maps = classes.select(F.col("set").alias("set_"), "n", "bits")
+
+    def compared(members: DataFrame, apart: bool) -> DataFrame:
+        tiles = _tiled(members.join(maps, F.col("set") == F.col("set_")).drop("set_"), tile)
+        return tiles.mapInArrow(_candidates(percent, apart), "a bigint, b bigint").distinct()
+
+    closest = written_table(compared(members, apart=False), "closest-pairs")
+    checked = written_table(closest.where("b is not null").union(few).distinct(), "close-pairs")
     links = written_table(_confirmed(docs, classes, checked, words, percent), "set-links")
     found = components(links)
 
+    unfinished = closest.where("b is null").select(F.col("a").alias("key_"))
     parts = classes.join(found, classes["id"] == found["node"]).select(F.col("set").alias("set_"), F.xxhash64("component").alias("part"))
-    apart = members.join(parts, F.col("set") == F.col("set_"), "left").withColumn("part", F.coalesce("part", "set")).drop("set_")
-    pairs = _tiled(apart, tile).mapInArrow(_candidates(percent, apart=True), "a bigint, b bigint").distinct()
-    missed = written_table(pairs.join(checked, ["a", "b"], "left_anti"), "pairs-apart")
+    rest = members.join(unfinished.distinct(), F.col("key") == F.col("key_"), "left_semi")
+    rest = rest.join(parts, F.col("set") == F.col("set_"), "left").withColumn("part", F.coalesce("part", "set")).drop("set_")
+    missed = written_table(compared(rest, apart=True).join(checked, ["a", "b"], "left_anti"), "pairs-apart")
     more = written_table(_confirmed(docs, classes, missed, words, percent), "set-links")
     if more.take(1):
         found = components(found.toDF("a", "b").union(more))
