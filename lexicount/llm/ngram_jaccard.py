@@ -12,8 +12,8 @@ over a partition of the universe of n-grams:
 2. Sets that share a key are compared by parity maps, whose distance never
    exceeds the number of differing members, so no similar pair is lost.  Of a
    group of candidates only a spanning forest of the closest pairs is checked
-   at first; where that left out pairs, a second pass checks those that are
-   still apart.  Thousands of copies of one text thus cost a few checks each.
+   at first; where a tree of it turns out to be torn, a second pass checks the
+   pairs still apart.  Thousands of near copies thus cost a few checks each.
 3. Each pair found is checked on its whole n-gram sets.
 
 Equal sets are one class throughout and are never expanded into pairs.
@@ -45,9 +45,12 @@ TILE = 2048
 _STOCK = 0.001
 #: Assumed n-grams of such a passage.
 _STOCK_GRAMS = 50
+#: Maps that are compared with a whole group at once.
+_ROWS = 64
 #: In groups of up to this many sets all pairs are checked.
 _FEW = 4
 _LARGEST = 1 << 34
+_PAIR = ["a", "b", "tree"]
 
 
 @dataclass(frozen=True)
@@ -279,17 +282,20 @@ def _groups(batches: Iterator[pa.RecordBatch], columns: list[str]) -> Iterator[l
         yield from cut(pa.Table.from_batches(held), last=True)
 
 
+def _narrow(sizes, bits, limit) -> np.ndarray:
+    """The maps, folded to the least width at which unrelated sets of these sizes still lie too far apart."""
+    total, most = 2 * int(sizes.max()), bits.shape[1]
+    width = next((w for w in (4, 8, 16, 32) if w < most and 32 * w * -math.expm1(-total / (32 * w)) > 1.5 * limit(total)), most)
+    return np.bitwise_xor.reduce(bits.reshape(len(bits), -1, width), axis=1)
+
+
 def _near_rows(sizes, bits, limit):
     """A function that gives the wanted rows whose maps allow the threshold with row ``i``, and their excess over it.
 
     Most rows are ruled out by narrower maps.  Folding a parity map never
-    raises a distance, so no row is lost; the width is the least at which
-    unrelated sets of these sizes still lie too far apart.
+    raises a distance, so no row is lost.
     """
-    total = 2 * int(sizes.max())
-    most = bits.shape[1]
-    width = next((w for w in (4, 8, 16, 32) if w < most and 32 * w * -math.expm1(-total / (32 * w)) > 1.5 * limit(total)), most)
-    narrow = np.ascontiguousarray(np.bitwise_xor.reduce(bits.reshape(len(bits), -1, width), axis=1).T)
+    narrow = np.ascontiguousarray(_narrow(sizes, bits, limit).T)
 
     def near(i: int, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         most = limit(sizes + sizes[i])
@@ -301,24 +307,58 @@ def _near_rows(sizes, bits, limit):
     return near
 
 
-def _closest_pairs(bits, names, sizes, limit) -> Iterator[tuple[int, int] | None]:
-    """A spanning forest of the pairs whose maps allow the threshold, closest first; then None if it leaves any out."""
+def _with_partner(sizes, bits, trees, limit) -> np.ndarray:
+    """Places of the rows whose maps allow the threshold with a row of another tree, by blocks; ``sizes`` ascend."""
+    paired = np.zeros(len(sizes), dtype=bool)
+    words = np.ascontiguousarray(_narrow(sizes, bits, limit).T)
+    for begin in range(0, len(sizes), _ROWS):
+        end = min(begin + _ROWS, len(sizes))
+        apart = np.zeros((end - begin, len(sizes) - begin), dtype=np.uint16)
+        for word in words:
+            apart += np.bitwise_count(word[begin:end, None] ^ word[begin:])
+        near = apart <= np.minimum(limit(sizes[begin:] + sizes[end - 1]), np.iinfo(np.uint16).max).astype(np.uint16)
+        near &= trees[begin:end, None] != trees[begin:]
+        paired[begin:end] |= near.any(axis=1)
+        paired[begin:] |= near.any(axis=0)
+    return np.flatnonzero(paired)
+
+
+def _closest_pairs(bits, names, sizes, trees, limit) -> Iterator[tuple[int, int]]:
+    """A spanning forest of the pairs whose maps allow the threshold, closest first, among rows that link different trees."""
+    order = np.argsort(sizes, kind="stable")
+    order = order[_with_partner(sizes[order], bits[order], trees[order], limit)]
+    if not len(order):
+        return
+    bits, names, sizes = bits[order], names[order], sizes[order]
     near = _near_rows(sizes, bits, limit)
     left = np.ones(len(names), dtype=bool)
     gap, parent, at = np.full(len(names), 1 << 40), np.zeros(len(names), np.int64), 0
-    left_out = 0
     for _ in range(len(names) - 1):
         left[at] = False
         rows, excess = near(at, left)
-        left_out += len(rows)
         nearer = excess < gap[rows]
         gap[rows[nearer]], parent[rows[nearer]] = excess[nearer], at
         at = int(np.argmin(np.where(left, gap, 1 << 41)))
         if gap[at] <= 0:
-            left_out -= 1
             yield names[parent[at]], names[at]
-    if left_out:
-        yield None
+
+
+class _Trees:
+    """Sets that a task has linked so far; a tree is named by its smallest member."""
+
+    def __init__(self):
+        self.above: dict[int, int] = {}
+
+    def top(self, name: int) -> int:
+        above = self.above
+        while (up := above.get(name, name)) != name:
+            above[name] = above.get(up, up)
+            name = up
+        return name
+
+    def link(self, a: int, b: int) -> None:
+        a, b = sorted((self.top(a), self.top(b)))
+        self.above[a] = self.above[b] = a
 
 
 def _pairs_apart(bits, names, sizes, parts, limit) -> Iterator[tuple[int, int]]:
@@ -333,25 +373,34 @@ def _pairs_apart(bits, names, sizes, parts, limit) -> Iterator[tuple[int, int]]:
 
 
 def _candidates(percent: int, apart: bool):
-    """Pairs to check; without ``apart``, also the keys (with no second member) of groups that need another pass."""
+    """Pairs to check; without ``apart``, also all sets linked by them (with no partner) and the tree each is in.
+
+    Near copies meet under many keys.  Sets that a task has linked already are
+    not compared again; whatever that leaves out lies within one tree.
+    """
 
     def limit(sizes: np.ndarray) -> np.ndarray:
         return (100 - percent) * sizes // (100 + percent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs: set[tuple[int, int]] = set()
-        unfinished: set[int] = set()
-
-        for bits, key, *group in _groups(batches, ["key", "set", "n", *["part"] * apart]):
-            for pair in (_pairs_apart if apart else _closest_pairs)(bits, *group, limit):
-                if pair is None:
-                    unfinished.add(int(key[0]))
-                    continue
-                pairs.add((min(pair), max(pair)))
+        trees = _Trees()
+        for bits, names, sizes, *parts in _groups(batches, ["set", "n", *["part"] * apart]):
+            if apart:
+                found = _pairs_apart(bits, names, sizes, *parts, limit)
+            else:
+                tops = np.fromiter(map(trees.top, names.tolist()), np.int64, len(names))
+                found = _closest_pairs(bits, names, sizes, tops, limit) if (tops != tops[0]).any() else ()
+            for a, b in found:
+                pairs.add((int(min(a, b)), int(max(a, b))))
+                if not apart:
+                    trees.link(int(a), int(b))
                 if len(pairs) >= 100_000:
-                    yield _pair_batch(pairs, ["a", "b"])
-        yield _pair_batch(pairs, ["a", "b"])
-        yield pa.RecordBatch.from_arrays([pa.array(sorted(unfinished), pa.int64()), pa.nulls(len(unfinished), pa.int64())], ["a", "b"])
+                    yield _pair_batch(pairs, _PAIR)
+        yield _pair_batch(pairs, _PAIR)
+        names = list(trees.above)
+        tops = pa.array(list(map(trees.top, names)), pa.int64())
+        yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.nulls(len(names), pa.int64()), tops], _PAIR)
 
     return run
 
@@ -458,18 +507,19 @@ def similar_documents(
 
     def compared(members: DataFrame, apart: bool) -> DataFrame:
         tiles = _tiled(members.join(maps, F.col("set") == F.col("set_")).drop("set_"), tile)
-        return tiles.mapInArrow(_candidates(percent, apart), "a bigint, b bigint").distinct()
+        return tiles.mapInArrow(_candidates(percent, apart), "a bigint, b bigint, tree bigint").distinct()
 
     closest = written_table(compared(members, apart=False), "closest-pairs")
-    checked = written_table(closest.where("b is not null").union(few).distinct(), "close-pairs")
+    checked = written_table(closest.where("b is not null").select("a", "b").union(few).distinct(), "close-pairs")
     links = written_table(_confirmed(docs, classes, checked, words, percent), "set-links")
     found = components(links)
 
-    unfinished = closest.where("b is null").select(F.col("a").alias("key_"))
     parts = classes.join(found, classes["id"] == found["node"]).select(F.col("set").alias("set_"), F.xxhash64("component").alias("part"))
-    rest = members.join(unfinished.distinct(), F.col("key") == F.col("key_"), "left_semi")
-    rest = rest.join(parts, F.col("set") == F.col("set_"), "left").withColumn("part", F.coalesce("part", "set")).drop("set_")
-    missed = written_table(compared(rest, apart=True).join(checked, ["a", "b"], "left_anti"), "pairs-apart")
+    trees = closest.where("b is null").select(F.col("tree").alias("key"), F.col("a").alias("set"))
+    trees = trees.join(parts, F.col("set") == F.col("set_"), "left").withColumn("part", F.coalesce("part", "set")).drop("set_")
+    torn = trees.groupBy(F.col("key").alias("key_")).agg(F.min("part").alias("lo"), F.max("part").alias("hi"), F.count("*").alias("together"))
+    trees = trees.join(torn.where("lo < hi").select("key_", "together"), F.col("key") == F.col("key_")).drop("key_")
+    missed = written_table(compared(trees, apart=True).select("a", "b").join(checked, ["a", "b"], "left_anti"), "pairs-apart")
     more = written_table(_confirmed(docs, classes, missed, words, percent), "set-links")
     if more.take(1):
         found = components(found.toDF("a", "b").union(more))
