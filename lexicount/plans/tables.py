@@ -21,7 +21,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexicount.operators import cleaning, counts, index, ranking
+from lexicount.operators import cleaning, counts, index, phrases, ranking
 from lexicount.operators.tokenize import raw_token_words, raw_tokens, tokens, words
 from lexicount.plans import jobs, upsert
 from lexicount.sources import result_files
@@ -132,6 +132,16 @@ def document_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return index.document_sets(words(_corpus(spark, tables_dir), "index"))
 
 
+def ngram_counts(spark: SparkSession, tables_dir: str, size: int = 3) -> DataFrame:
+    """``(phrase, n, n_docs)`` for every run of ``size`` words, also across line ends."""
+    return phrases.sequence_counts(spark.read.parquet(_table(tables_dir, "text_lines")), size)
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(first_word, second_word, n, score)`` of neighbouring words that occur together more than chance allows."""
+    return phrases.collocations(spark.read.parquet(_table(tables_dir, "text_lines")))
+
+
 def merge_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(word, n)``: batch counts merged, each ``(batch_id, word)`` once, empty word dropped."""
     return counts.merge_word_counts(_batches(spark, tables_dir))

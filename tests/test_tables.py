@@ -44,6 +44,7 @@ COMPARED = [
     "document_keywords",
     "search_documents",
     "remove_stop_words",
+    "ngram_counts",
 ]
 
 
