@@ -21,7 +21,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexicount.operators import cleaning, counts, index, phrases, ranking
+from lexicount.operators import cleaning, counts, index, matching, phrases, ranking, spelling, trends
 from lexicount.operators.tokenize import raw_token_words, raw_tokens, tokens, words
 from lexicount.plans import jobs, upsert
 from lexicount.sources import result_files
@@ -142,6 +142,16 @@ def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return phrases.collocations(spark.read.parquet(_table(tables_dir, "text_lines")))
 
 
+def spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(word, n, correction, correction_n, edits)``: words that are probably misspelled, each with its correction."""
+    return spelling.spelling_variants(written_table(word_counts(spark, tables_dir), "word_counts"))
+
+
+def trending_words(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """``(day, rank, word, n, score)``: the words whose share of each day's new text rises most above the week before."""
+    return trends.trending_words(spark.read.parquet(_table(tables_dir, "text_lines")), k)
+
+
 def merge_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(word, n)``: batch counts merged, each ``(batch_id, word)`` once, empty word dropped."""
     return counts.merge_word_counts(_batches(spark, tables_dir))
@@ -255,6 +265,12 @@ def search_documents(spark: SparkSession, tables_dir: str, k: int = 10) -> DataF
     return ranking.search(documents, requests, k)
 
 
+def boolean_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(request_id, doc)``: every document that matches the words, phrases and wildcards of each search request."""
+    lines, requests = (spark.read.parquet(_table(tables_dir, name)) for name in ("text_lines", "search_requests"))
+    return matching.matching_documents(lines, requests)
+
+
 def remove_stop_words(spark: SparkSession, tables_dir: str, min_count: int = 4000) -> DataFrame:
     """``(line_id, doc, words)``: each line's words in order, without the corpus's stop words."""
     return cleaning.remove_stop_words(_corpus(spark, tables_dir), min_count)

@@ -45,6 +45,9 @@ COMPARED = [
     "search_documents",
     "remove_stop_words",
     "ngram_counts",
+    "boolean_search",
+    "spelling_variants",
+    "trending_words",
 ]
 
 
@@ -60,7 +63,7 @@ def normalize(value):
 
 def duck(tables_dir: str, sql: str):
     con = duckdb.connect()
-    for name in ("text_lines", "count_batches", "result_shards", "documents", "benchmark"):
+    for name in ("text_lines", "count_batches", "result_shards", "search_requests", "documents", "benchmark"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables_dir}/{name}.parquet')")
     cur = con.execute(sql)
     return [d[0] for d in cur.description], sorted(repr(tuple(normalize(v) for v in r)) for r in cur.fetchall())
