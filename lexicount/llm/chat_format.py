@@ -1,8 +1,8 @@
 r"""Bring chat records of different layouts into one form, and render them for training.
 
-The nested field paths of a JSON record are hashed into a fingerprint, which
-selects the declarative mapping of its layout; a mapping turns the record into
-turns of a role and a text.  The template then marks each turn::
+The nested field paths of a table or of a JSON record are hashed into a
+fingerprint, which selects the declarative mapping of its layout; a mapping
+gives turns of a role and a text.  The template then marks each turn::
 
     <|role|>
     text</s>
@@ -13,10 +13,13 @@ turn or open another one.  Everything is made of DataFrame functions.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 TURNS = "array<struct<role:string,text:string>>"
 #: The JSON parser otherwise refuses strings above 20 million characters.
@@ -121,7 +124,7 @@ def render(turns: Column, learned_role: str = "assistant") -> Column:
     """
 
     def pieces(turn: Column) -> Column:
-        role = F.regexp_replace(turn["role"], r"\|(\\*)>", r"|\\$1>")
+        role = F.regexp_replace(escape(turn["role"]), r"\|(\\*)>", r"|\\$1>")
         parts = ((F.concat(F.lit("<|"), role, F.lit(_ROLE_END)), F.lit(False)), (escape(turn["text"]), turn["role"] == learned_role), (F.lit(_TURN_END), F.lit(False)))
         return F.array(*(F.struct(text.alias("text"), learned.alias("learned")) for text, learned in parts))
 
@@ -135,25 +138,97 @@ def parse(formatted: Column) -> Column:
         role = F.substring_index(marked, _ROLE_END, 1)
         text = F.substring(marked, F.length(role) + len(_ROLE_END) + 1, F.length(marked))
         role = F.regexp_replace(F.substring(role, F.lit(3), F.length(role)), r"\|\\(\\*)>", "|$1>")
-        return F.struct(role.alias("role"), unescape(text).alias("text"))
+        return F.struct(unescape(role).alias("role"), unescape(text).alias("text"))
 
     whole = F.split(formatted, _TURN_END, -1)
     return F.transform(F.slice(whole, F.lit(1), F.size(whole) - 1), turn)
 
 
-def format_conversations(rows: DataFrame, id_column: str = "conv_id", turn_column: str = "turn", role_column: str = "role", text_column: str = "text") -> DataFrame:
-    """Render conversations that are stored as one row per turn.
+@dataclass(frozen=True)
+class TableLayout:
+    """Where a table keeps its conversations: one row per turn, or ``items`` with one row per conversation.
+
+    ``role`` and ``text`` are columns, or fields of the elements of ``items``.
+    Without ``turn``, turns stand in their order within ``items``.
+    """
+
+    id: str
+    role: str
+    text: str
+    turn: str | None = None
+    items: str | None = None
+    renamed: tuple[tuple[str, str], ...] = ()
+
+    @property
+    def paths(self) -> frozenset[str]:
+        inside = f"{self.items}[]." if self.items else ""
+        return frozenset([self.id, f"{inside}{self.role}", f"{inside}{self.text}", *([self.turn] if self.turn else [])])
+
+    def read(self, rows: DataFrame) -> DataFrame:
+        """``id`` and ``turns`` of each conversation; null roles and texts count as empty."""
+
+        def told(role: Column, text: Column) -> list[Column]:
+            known = F.coalesce(role, F.lit(""))
+            for old, new in self.renamed:
+                known = F.when(role == old, new).otherwise(known)
+            return [known.alias("role"), F.coalesce(text, F.lit("")).alias("text")]
+
+        key = F.col(f"`{self.id}`").alias("id")
+        if self.items:
+            listed = F.transform(F.col(f"`{self.items}`"), lambda item: F.struct(*told(item[self.role], item[self.text])))
+            return rows.select(key, F.coalesce(listed, F.array().cast(TURNS)).alias("turns"))
+        turn = F.struct(F.col(f"`{self.turn}`").alias("turn"), *told(F.col(f"`{self.role}`"), F.col(f"`{self.text}`")))
+        return rows.select(key, turn.alias("t")).groupBy("id").agg(F.sort_array(F.collect_list("t")).alias("turns"))
+
+
+TABLE_LAYOUTS = (
+    TableLayout("conv_id", "role", "text", turn="turn"),
+    TableLayout("conversation_id", "role", "content", turn="position"),
+    TableLayout("id", "role", "content", items="messages"),
+    TableLayout("id", "from", "value", items="conversations", renamed=(("human", "user"), ("gpt", "assistant"))),
+)
+
+
+def schema_paths(schema: StructType, before: str = "") -> set[str]:
+    """The nested field paths of a table, with ``[]`` after the name of a list."""
+    found = set()
+    for field in schema.fields:
+        kind, path = field.dataType, before + field.name
+        while isinstance(kind, ArrayType):
+            kind, path = kind.elementType, f"{path}[]"
+        found |= schema_paths(kind, f"{path}.") if isinstance(kind, StructType) else {path}
+    return found
+
+
+def _fingerprint(paths: Iterable[str]) -> str:
+    return hashlib.sha256("\n".join(sorted(paths)).encode()).hexdigest()
+
+
+def table_layout(schema: StructType, layouts: tuple[TableLayout, ...] = TABLE_LAYOUTS) -> TableLayout:
+    """The layout whose fingerprint is that of the table's field paths; an error if there is none.
+
+    If the table has further columns, the largest layout whose paths it holds is taken.
+    """
+    paths = schema_paths(schema)
+    known = {_fingerprint(layout.paths): layout for layout in layouts}
+    held = [layout.paths for layout in layouts if layout.paths <= paths]
+    found = known.get(_fingerprint(paths)) or known.get(_fingerprint(max(held, key=len, default=())))
+    if not found:
+        raise ValueError(f"no known layout has the fields {sorted(paths)}")
+    return found
+
+
+def format_conversations(rows: DataFrame, layout: TableLayout | None = None) -> DataFrame:
+    """Render the conversations of a table, whose field paths select its layout unless one is given.
 
     Turns follow their number; rows with the same number, repeated ones
     included, are all kept, ordered by role and text, and a null number comes
     first.  Null roles and texts count as empty.  Returns the id column,
     ``formatted`` and its ``pieces`` with the loss mask.
     """
-    names = ((turn_column, "turn"), (role_column, "role"), (text_column, "text"))
-    turn = F.struct(*((F.col(f"`{old}`") if new == "turn" else F.coalesce(F.col(f"`{old}`"), F.lit(""))).alias(new) for old, new in names))
-    listed = rows.select(F.col(f"`{id_column}`").alias("id"), turn.alias("t")).groupBy("id").agg(F.sort_array(F.collect_list("t")).alias("turns"))
-    pieces = listed.select("id", render(F.col("turns")).alias("pieces"))
-    return pieces.select(F.col("id").alias(id_column), F.array_join("pieces.text", "").alias("formatted"), "pieces")
+    layout = layout or table_layout(rows.schema)
+    pieces = layout.read(rows).select("id", render(F.col("turns")).alias("pieces"))
+    return pieces.select(F.col("id").alias(layout.id), F.array_join("pieces.text", "").alias("formatted"), "pieces")
 
 
 def conversation_digests(rows: DataFrame) -> DataFrame:
