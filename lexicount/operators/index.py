@@ -62,9 +62,13 @@ def frequency_index(token_rows: DataFrame, max_count: int = 4000) -> DataFrame:
     Only words whose total occurrences are at most ``max_count`` are rows; the
     ``tf`` values of a row sum to that total.
     """
-    kept = without_frequent(term_frequencies(token_rows), max_count)
+    return postings_by_word(without_frequent(term_frequencies(token_rows), max_count))
+
+
+def postings_by_word(tf: DataFrame) -> DataFrame:
+    """``(word, postings)`` from term frequencies ``(word, doc, tf)``, postings ascending by ``doc`` bytes."""
     postings = F.sort_array(F.collect_list(F.struct(F.col("doc"), F.col("tf").cast("long").alias("tf"))))
-    return kept.groupBy("word").agg(postings.alias("postings"))
+    return tf.groupBy("word").agg(postings.alias("postings"))
 
 
 def format_postings(index: DataFrame) -> DataFrame:

@@ -362,25 +362,31 @@ def merge_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def frequency_index_upsert(spark: SparkSession, tables_dir: str, max_count: int = 4000) -> DataFrame:
-    """Frequency index kept current by merging each day of ``text_lines`` into a stored index."""
-    store = upsert.index_upsert(spark, _table(tables_dir, "text_lines"), fresh_location(spark, "frequency_index_store"), max_count)
-    return upsert.stored_frequency_index(store)
+    """Frequency index kept current by merging the days of ``text_lines`` into a stored index."""
+    root = fresh_location(spark, "frequency_index_store")
+    upsert.index_upsert(spark, _table(tables_dir, "text_lines"), root)
+    return upsert.stored_frequency_index(spark, root, max_count)
 
 
 def inverted_index_upsert(spark: SparkSession, tables_dir: str, max_count: int = 4000) -> DataFrame:
-    """Inverted index kept current by merging each day of ``text_lines`` into a stored index."""
-    store = upsert.index_upsert(spark, _table(tables_dir, "text_lines"), fresh_location(spark, "inverted_index_store"), max_count)
-    return upsert.stored_inverted_index(store)
+    """Inverted index kept current by merging the days of ``text_lines`` into a stored index."""
+    root = fresh_location(spark, "inverted_index_store")
+    upsert.index_upsert(spark, _table(tables_dir, "text_lines"), root)
+    return upsert.stored_inverted_index(spark, root, max_count)
 
 
 def vocabulary_size_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Vocabulary sizes kept current by merging each day of ``text_lines`` into stored (doc, word) sets."""
-    return upsert.vocabulary_upsert(spark, _table(tables_dir, "text_lines"), fresh_location(spark, "vocabulary_store")).read()
+    """Vocabulary sizes kept current by merging the days of ``text_lines`` into stored (doc, word) sets."""
+    root = fresh_location(spark, "vocabulary_store")
+    upsert.vocabulary_upsert(spark, _table(tables_dir, "text_lines"), root)
+    return upsert.stored_vocabulary_size(spark, root)
 
 
 def merge_word_counts_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Word totals kept current by merging each batch of ``count_batches`` into a stored table."""
-    return upsert.word_totals_upsert(spark, _table(tables_dir, "count_batches"), fresh_location(spark, "word_totals")).read()
+    """Word totals kept current by merging the batches of ``count_batches`` into a stored table."""
+    root = fresh_location(spark, "word_totals")
+    upsert.word_totals_upsert(spark, _table(tables_dir, "count_batches"), root)
+    return upsert.stored_word_totals(spark, root)
 
 
 # -- reference statements -------------------------------------------------------

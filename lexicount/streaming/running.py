@@ -28,9 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexicount.operators.tokenize import tokens, words
-from lexicount.plans.upsert import StoredIndex
 from lexicount.sources.corpus import TEXT_LINES_SCHEMA, base_name, folder_line_columns, visible_files
-from lexicount.streaming.store import VersionedTable
+from lexicount.streaming.steps import read_steps, write_steps
 
 #: A watched folder takes in files of any age.
 ANY_AGE = "36500d"
@@ -113,64 +112,37 @@ def text_lines_stream(spark: SparkSession, folder: str, max_files_per_trigger: i
     )
 
 
-def upsert_each_batch(result: DataFrame, table: VersionedTable, keys: list[str], checkpoint: str):
-    """Start a query that upserts each micro-batch's changed rows into ``table``.
+def store_totals(totals: DataFrame, path: str, checkpoint: str):
+    """Start a query that stores the totals that each micro-batch changed; :func:`stored_totals` reads them.
 
-    The checkpoint and the micro-batch id label the version, so a micro-batch
-    replayed after a failure is recognised and not applied twice, while a query
-    with a new checkpoint starts afresh on the same table.  The upsert reads the batch
-    twice (its keys and its rows), so the batch is persisted for the call
-    rather than recomputed through the stateful operators.
+    ``totals`` is one of this module's running aggregates.  Steps are named
+    after the checkpoint and the micro-batch: one replayed after a failure
+    replaces itself, while a query with a new checkpoint adds its own.
     """
+    source = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        label = f"{checkpoint} batch {batch_id}"
-        if label in table.committed_labels():
-            return
-        batch.persist()
-        try:
-            table.upsert(batch, keys, label)
-        finally:
-            batch.unpersist()
+    def store(batch: DataFrame, batch_id: int) -> None:
+        write_steps(batch.withColumn("step", F.lit(f"{source}-{batch_id}")), path)
 
-    return (
-        result.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(apply)
-        .start()
-    )
+    return totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(store).start()
 
 
-def index_each_batch(lines: DataFrame, store: StoredIndex, checkpoint: str, delay: str | None = None):
-    """Start a query that merges each micro-batch of corpus lines into a stored index.
+def stored_totals(spark: SparkSession, path: str, key: str = "word", total: str = "n") -> DataFrame:
+    """``(key, total)``: the latest total of each key, which is its highest, since counts only grow."""
+    return read_steps(spark, path, f"{key} string, {total} long").groupBy(key).agg(F.max(total).alias(total))
 
-    After every micro-batch the index equals ``frequency_index`` over the lines
-    read so far.  The checkpoint's name and the micro-batch id name the merged
-    step, so a replayed micro-batch is not merged twice.
-    """
-    source = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        step = f"{source}-{batch_id}"
-        if step not in store.committed_days():
-            store.merge(batch.groupBy("word", "doc").agg(F.count(F.lit(1)).alias("tf")), step, 0)
+def store_index(lines: DataFrame, root: str, checkpoint: str, delay: str | None = None):
+    """Start a query that adds the term frequencies of each micro-batch of corpus lines to a stored index.
 
+    After every micro-batch :func:`lexicount.plans.upsert.stored_frequency_index`
+    equals ``frequency_index`` over the lines read so far.  An index belongs to
+    one checkpoint: a new one counts lines again.
+    """
     found = words(distinct_lines(lines, delay), "index")
-    return found.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge).start()
-
-
-def replace_each_batch(result: DataFrame, table: VersionedTable, checkpoint: str):
-    """Start a query that stores the complete result after each micro-batch as a new version."""
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        label = f"{checkpoint} batch {batch_id}"
-        if label in table.committed_labels():
-            return
-        table.commit(batch, label)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        tf = batch.groupBy("word", "doc").agg(F.count(F.lit(1)).alias("tf"))
+        write_steps(tf.withColumn("step", F.lit(str(batch_id))), f"{root}/term_frequencies")
 
-    return (
-        result.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(apply)
-        .start()
-    )
+    return found.writeStream.option("checkpointLocation", checkpoint).foreachBatch(store).start()

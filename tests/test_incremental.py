@@ -5,15 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import os
 import shutil
-
-import pytest
+from pathlib import Path
 
 from lexicount.operators import counts, index
 from lexicount.operators.tokenize import tokens
 from lexicount.plans import upsert
 from lexicount.sources.corpus import TEXT_LINES_SCHEMA, corpus_lines, load_corpus
 from lexicount.streaming import running
-from lexicount.streaming.store import VersionedTable
 
 UTC = dt.timezone.utc
 
@@ -39,62 +37,59 @@ def write_lines(spark, path, rows):
     return path
 
 
+def data_files(folder):
+    """The parquet files under a folder with their times of writing."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
+
+
 def index_rows(df):
     return sorted((r["word"], [(p["doc"], p["tf"]) for p in r["postings"]]) for r in df.collect())
 
 
 def test_index_upsert_matches_batch_and_is_idempotent(spark, tmp_path):
-    table = write_lines(spark, str(tmp_path / "lines"), LINES)
-    store_root = str(tmp_path / "store")
-    store = upsert.index_upsert(spark, table, store_root, max_count=2)
-    batch = index.frequency_index(tokens(load_corpus(spark, table)), max_count=2)
-    assert index_rows(upsert.stored_frequency_index(store)) == index_rows(batch)
-    assert "cat" not in {r["word"] for r in upsert.stored_frequency_index(store).collect()}
-    versions = store.totals.latest_version()
-    again = upsert.index_upsert(spark, table, store_root, max_count=2)
-    assert again.totals.latest_version() == versions
-    inv = sorted((r["word"], list(r["docs"])) for r in upsert.stored_inverted_index(again).collect())
-    assert inv == sorted((w, [d for d, _ in ps]) for w, ps in index_rows(batch))
-
-
-def test_index_upsert_resumes_after_a_stop(spark, tmp_path):
+    table, root = write_lines(spark, str(tmp_path / "lines"), LINES), str(tmp_path / "store")
+    assert len(upsert.index_upsert(spark, table, root)) == 3
+    for cutoff in (1, 2, 4000):
+        batch = index.frequency_index(tokens(load_corpus(spark, table)), max_count=cutoff)
+        assert index_rows(upsert.stored_frequency_index(spark, root, cutoff)) == index_rows(batch)
+    assert "cat" not in {r["word"] for r in upsert.stored_frequency_index(spark, root, 2).collect()}
+    before = data_files(root)
+    assert upsert.index_upsert(spark, table, root) == []
+    assert data_files(root) == before
+    inv = {r["word"]: list(r["docs"]) for r in upsert.stored_inverted_index(spark, root).collect()}
+    assert inv == {word: [doc for doc, _ in postings] for word, postings in index_rows(batch)}
+
+
+def test_index_upsert_adds_new_days_without_touching_earlier_ones(spark, tmp_path):
     early = write_lines(spark, str(tmp_path / "early"), [row for row in LINES if row[4] < day(3, 0)])
     full = write_lines(spark, str(tmp_path / "full"), LINES)
-    store_root = str(tmp_path / "store")
-    upsert.index_upsert(spark, early, store_root, max_count=2)
-    resumed = upsert.index_upsert(spark, full, store_root, max_count=2)
-    assert set(resumed.committed_days()) == {"2026-02-01", "2026-02-02", "2026-02-03"}
+    root = str(tmp_path / "store")
+    assert len(upsert.index_upsert(spark, early, root)) == 2
+    before = data_files(f"{root}/term_frequencies")
+    assert upsert.index_upsert(spark, full, root) == [(day(3) - dt.datetime(1970, 1, 1, tzinfo=UTC)).days]
+    assert before.items() < data_files(f"{root}/term_frequencies").items()
     batch = index.frequency_index(tokens(load_corpus(spark, full)), max_count=2)
-    assert index_rows(upsert.stored_frequency_index(resumed)) == index_rows(batch)
+    assert index_rows(upsert.stored_frequency_index(spark, root, 2)) == index_rows(batch)
+
+
+def test_index_upsert_repeats_days_that_were_stored_but_not_recorded(spark, tmp_path):
+    table, root = write_lines(spark, str(tmp_path / "lines"), LINES), str(tmp_path / "store")
+    upsert.index_upsert(spark, table, root)
+    whole = index_rows(upsert.stored_frequency_index(spark, root))
+    shutil.rmtree(f"{root}/merged")
+    assert len(upsert.index_upsert(spark, table, root)) == 3
+    assert index_rows(upsert.stored_frequency_index(spark, root)) == whole
 
 
 def test_index_upsert_takes_lines_that_arrive_after_a_day_was_merged(spark, tmp_path):
     # Made-up late lines: a new word and more of 'dog' on days that were merged before.
     late = [(6, "d.txt", 1, "owl dog", day(1, 23)), (7, "a.txt", 9, "hat cat", day(2, 23)), (8, "b.txt", 5, "owl", day(3, 23))]
-    store_root = str(tmp_path / "store")
+    root = str(tmp_path / "store")
     for i, rows in enumerate([LINES[:1], LINES, LINES + late[:2], LINES + late]):
         path = write_lines(spark, str(tmp_path / f"lines{i}"), rows)
-        store = upsert.index_upsert(spark, path, store_root, max_count=2)
+        upsert.index_upsert(spark, path, root)
         batch = index.frequency_index(tokens(load_corpus(spark, path)), max_count=2)
-        assert index_rows(upsert.stored_frequency_index(store)) == index_rows(batch)
-
-
-def test_stored_index_refuses_another_cutoff(spark, tmp_path):
-    path = write_lines(spark, str(tmp_path / "lines"), LINES)
-    upsert.index_upsert(spark, path, str(tmp_path / "store"), max_count=2)
-    with pytest.raises(ValueError, match="max_count=2"):
-        upsert.index_upsert(spark, path, str(tmp_path / "store"), max_count=3)
-
-
-def test_word_totals_upsert_adds_new_batches_in_one_version(spark, tmp_path):
-    root, kind = str(tmp_path / "totals"), "batch_id long, word string, n long, counted_at timestamp"
-    rows = [(i, "the", i, day(i)) for i in range(1, 7)]
-    for i, (some, total) in enumerate([(rows[:2], 3), (rows, 21)]):
-        path = str(tmp_path / f"batches{i}")
-        spark.createDataFrame(some, kind).write.parquet(path)
-        totals = upsert.word_totals_upsert(spark, path, root)
-        assert [tuple(r) for r in totals.read().collect()] == [("the", total)]
-        assert totals.latest_version() == i
+        assert index_rows(upsert.stored_frequency_index(spark, root, 2)) == index_rows(batch)
 
 
 def test_word_totals_upsert_counts_a_batch_once(spark, tmp_path):
@@ -107,15 +102,17 @@ def test_word_totals_upsert_counts_a_batch_once(spark, tmp_path):
         (2, "the", 3, day(2)),
         (3, "cat", 2, day(3)),
     ]
-    path = str(tmp_path / "batches")
-    spark.createDataFrame(rows, "batch_id long, word string, n long, counted_at timestamp").write.parquet(path)
     root = str(tmp_path / "totals")
-    totals = upsert.word_totals_upsert(spark, path, root)
-    got = {r["word"]: r["n"] for r in totals.read().collect()}
-    assert got == {"the": 8, "cat": 3}
-    assert got == {r["word"]: r["n"] for r in counts.merge_word_counts(spark.read.parquet(path)).collect()}
-    again = upsert.word_totals_upsert(spark, path, root)
-    assert again.latest_version() == totals.latest_version()
+    for i, (some, want) in enumerate([(rows[:2], {"the": 5, "cat": 1}), (rows, {"the": 8, "cat": 3})]):
+        path = str(tmp_path / f"batches{i}")
+        spark.createDataFrame(some, "batch_id long, word string, n long, counted_at timestamp").write.parquet(path)
+        for _ in range(2):
+            upsert.word_totals_upsert(spark, path, root)
+            assert {r["word"]: r["n"] for r in upsert.stored_word_totals(spark, root).collect()} == want
+        assert {r["word"]: r["n"] for r in counts.merge_word_counts(spark.read.parquet(path)).collect()} == want
+        before = data_files(root)
+        upsert.word_totals_upsert(spark, path, root)
+        assert data_files(root) == before
 
 
 def test_streaming_word_counts_survive_a_restart(spark, tmp_path):
@@ -126,15 +123,15 @@ def test_streaming_word_counts_survive_a_restart(spark, tmp_path):
     for i, (d, rows) in enumerate(
         [(1, LINES[:2]), (1, LINES[2:3]), (2, LINES[3:5]), (3, LINES[5:])]
     ):
-        path = str(source / f"part{i}")
-        spark.createDataFrame(rows, TEXT_LINES_SCHEMA).coalesce(1).write.parquet(path)
-        files.append(next(os.path.join(path, f) for f in os.listdir(path) if f.endswith(".parquet")))
+        part = str(source / f"part{i}")
+        spark.createDataFrame(rows, TEXT_LINES_SCHEMA).coalesce(1).write.parquet(part)
+        files.append(next(os.path.join(part, f) for f in os.listdir(part) if f.endswith(".parquet")))
     checkpoint = str(tmp_path / "checkpoint")
-    table = VersionedTable(spark, str(tmp_path / "result"), running.running_word_counts(running.text_lines_stream(spark, str(incoming))).schema)
+    path = str(tmp_path / "result")
 
     def run_once():
         stream = running.text_lines_stream(spark, str(incoming), max_files_per_trigger=1)
-        query = running.upsert_each_batch(running.running_word_counts(stream), table, ["word"], checkpoint)
+        query = running.store_totals(running.running_word_counts(stream), path, checkpoint)
         query.processAllAvailable()
         query.stop()
 
@@ -144,24 +141,28 @@ def test_streaming_word_counts_survive_a_restart(spark, tmp_path):
     for i, f in enumerate(files[2:], start=2):
         shutil.copyfile(f, incoming / f"{i}.parquet")
     run_once()
-    got = {r["word"]: r["n"] for r in table.read().collect()}
+    got = {r["word"]: r["n"] for r in running.stored_totals(spark, path).collect()}
     all_lines = spark.createDataFrame(LINES, TEXT_LINES_SCHEMA)
     want = {r["word"]: r["n"] for r in counts.word_counts(counts.drop_empty_words(tokens(corpus_lines(all_lines)))).collect()}
     assert got == want
     assert got["cat"] == 3
+    # Without the last micro-batch's commit, Spark runs that batch again.
+    last = max((p for p in Path(checkpoint, "commits").iterdir() if p.name.isdigit()), key=lambda p: int(p.name))
+    last.unlink()
+    last.with_name(f".{last.name}.crc").unlink()
+    run_once()
+    assert {r["word"]: r["n"] for r in running.stored_totals(spark, path).collect()} == want
 
 
 def test_new_checkpoint_on_an_existing_table_loses_nothing(spark, tmp_path):
     folder = str(tmp_path / "lines")
-    table = None
     for i, rows in enumerate([LINES[:3], LINES[3:]]):
         spark.createDataFrame(rows, TEXT_LINES_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
         result = running.running_word_counts(running.text_lines_stream(spark, folder, max_files_per_trigger=10))
-        table = VersionedTable(spark, str(tmp_path / "result"), result.schema)
-        query = running.upsert_each_batch(result, table, ["word"], str(tmp_path / f"checkpoint{i}"))
+        query = running.store_totals(result, str(tmp_path / "result"), str(tmp_path / f"checkpoint{i}"))
         query.processAllAvailable()
         query.stop()
-    got = {r["word"]: r["n"] for r in table.read().collect()}
+    got = {r["word"]: r["n"] for r in running.stored_totals(spark, str(tmp_path / "result")).collect()}
     assert got == {r["word"]: r["n"] for r in counts.drop_empty_words(counts.word_counts(tokens(load_corpus(spark, folder)))).collect()}
 
 
@@ -185,26 +186,46 @@ def test_running_vocabulary_size_matches_batch(spark, tmp_path):
 
 
 def test_vocabulary_upsert_takes_in_late_lines(spark, tmp_path):
-    table, store_root = str(tmp_path / "lines"), str(tmp_path / "store")
+    table, root = str(tmp_path / "lines"), str(tmp_path / "store")
     write_lines(spark, table, LINES[:4])
-    first = {r["doc"]: r["n_distinct"] for r in upsert.vocabulary_upsert(spark, table, store_root).read().collect()}
-    assert first == {"a.txt": 4, "b.txt": 2}
+    upsert.vocabulary_upsert(spark, table, root)
+    assert {tuple(r) for r in upsert.stored_vocabulary_size(spark, root).collect()} == {("a.txt", 4), ("b.txt", 2)}
     # More lines of a merged day and of a new one.
     spark.createDataFrame([(9, "b.txt", 3, "dog hen 12", day(2, 20)), *LINES[4:]], TEXT_LINES_SCHEMA).write.mode("append").parquet(table)
-    sizes = upsert.vocabulary_upsert(spark, table, store_root)
+    upsert.vocabulary_upsert(spark, table, root)
     batch = counts.vocabulary_size(tokens(load_corpus(spark, table)))
-    assert sorted(sizes.read().collect()) == sorted(batch.collect())
-    version = sizes.latest_version()
-    assert upsert.vocabulary_upsert(spark, table, store_root).latest_version() == version
+    assert sorted(upsert.stored_vocabulary_size(spark, root).collect()) == sorted(batch.collect())
+    before = data_files(root)
+    assert upsert.vocabulary_upsert(spark, table, root) == []
+    assert data_files(root) == before
 
 
 def test_streamed_index_survives_a_restart(spark, tmp_path):
     incoming, root, checkpoint = (str(tmp_path / name) for name in ("incoming", "store", "checkpoint"))
     for rows in (LINES[3:], LINES[:3], LINES[1:2]):
         spark.createDataFrame(rows, TEXT_LINES_SCHEMA).write.mode("append").parquet(incoming)
-        store = upsert.StoredIndex(spark, root, 2)
-        query = running.index_each_batch(running.text_lines_stream(spark, incoming), store, checkpoint)
+        query = running.store_index(running.text_lines_stream(spark, incoming), root, checkpoint)
         query.processAllAvailable()
         query.stop()
     batch = index.frequency_index(tokens(load_corpus(spark, incoming)), max_count=2)
-    assert index_rows(upsert.stored_frequency_index(upsert.StoredIndex(spark, root, 2))) == index_rows(batch)
+    assert index_rows(upsert.stored_frequency_index(spark, root, 2)) == index_rows(batch)
+
+
+def test_streamed_stop_words_and_batch_totals(spark, tmp_path):
+    # Made-up lines and batches: 'the' reaches 3 only with the second file; batch 1 arrives twice.
+    lines, batches = str(tmp_path / "lines"), str(tmp_path / "batches")
+    kind = "batch_id long, word string, n long, counted_at timestamp"
+    for i, text in enumerate(["the the owl", "the0the owl"]):
+        spark.createDataFrame([(i, "a.txt", i, text, day(1 + i))], TEXT_LINES_SCHEMA).write.mode("append").parquet(lines)
+        rows = [(1, "the", 5, day(1)), (1, "", 7, day(1)), (2 + i, "owl", 2, day(2))]
+        spark.createDataFrame(rows, kind).write.mode("append").parquet(batches)
+        delivered = spark.readStream.schema(kind).parquet(batches)
+        for name, totals in (
+            ("stop_words", running.running_stop_words(running.text_lines_stream(spark, lines), 3)),
+            ("totals", running.running_batch_totals(delivered)),
+        ):
+            query = running.store_totals(totals, str(tmp_path / name), str(tmp_path / f"{name}-checkpoint"))
+            query.processAllAvailable()
+            query.stop()
+    assert {tuple(r) for r in running.stored_totals(spark, str(tmp_path / "stop_words")).collect()} == {("the", 4)}
+    assert {tuple(r) for r in running.stored_totals(spark, str(tmp_path / "totals")).collect()} == {("the", 5), ("owl", 4)}
