@@ -1,11 +1,11 @@
 """Find license notices in documents by conditional compression.
 
 A notice compresses to almost nothing when the compressor already knows its
-license's wording.  Every word that notices use, such as "license", is the
-middle of a block of text that is compared with each template word by word,
-across line breaks.  Where a stretch of the block follows several templates,
-the one that saves most as a zstandard raw dictionary is reported, with the
-exact differences.
+license's wording.  Around every word that notices use, such as "license", a
+block of words is compressed with each template as a zstandard raw dictionary.
+Templates that make the block much smaller are its candidates.  They are
+confirmed by comparing them with the text word by word, across line breaks; the
+one that explains most is reported, with the exact differences.
 """
 
 from __future__ import annotations
@@ -24,7 +24,9 @@ from pyspark.sql import functions as F
 TEMPLATES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
+    ("MIT", "under the MIT License"),
     ("Apache", "Licensed under the Apache License, Version 2.0"),
+    ("Apache", "under the Apache License 2.0"),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
     ("BSD", "Released under the BSD License."),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
@@ -36,6 +38,8 @@ TEMPLATES = [
     ("CC BY-SA", "Licensed under CC BY-SA 4.0."),
     ("CC BY-NC", "Licensed under CC BY-NC 4.0."),
     ("CC BY-ND", "Licensed under CC BY-ND 4.0."),
+    ("CC BY-NC-SA", "Licensed under CC BY-NC-SA 4.0."),
+    ("CC BY-NC-ND", "Licensed under CC BY-NC-ND 4.0."),
     ("CC BY", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("Public domain", "This work is dedicated to the public domain."),
     ("Proprietary", "All rights reserved."),
@@ -67,9 +71,34 @@ TEMPLATES = [
             ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
         )
     ),
+    ("GPL", "GNU General Public License Version 3, 29 June 2007"),
+    ("LGPL", "GNU Lesser General Public License Version 3, 29 June 2007"),
+    ("AGPL", "GNU Affero General Public License Version 3, 19 November 2007"),
+    *(
+        (name, f"SPDX-License-Identifier: {identifier}")
+        for name, identifiers in (
+            ("MIT", "MIT"),
+            ("Apache", "Apache-2.0"),
+            ("BSD", "BSD-2-Clause BSD-3-Clause"),
+            ("ISC", "ISC"),
+            ("GPL", "GPL-2.0 GPL-2.0-only GPL-2.0-or-later GPL-3.0 GPL-3.0-only GPL-3.0-or-later"),
+            ("LGPL", "LGPL-2.1 LGPL-2.1-only LGPL-2.1-or-later LGPL-3.0 LGPL-3.0-only LGPL-3.0-or-later"),
+            ("AGPL", "AGPL-3.0 AGPL-3.0-only AGPL-3.0-or-later"),
+            ("MPL", "MPL-2.0"),
+            ("EPL", "EPL-2.0"),
+            ("Boost", "BSL-1.0"),
+            ("zlib", "Zlib"),
+            ("Public domain", "Unlicense CC0-1.0"),
+        )
+        for identifier in identifiers.split()
+    ),
 ]
 _CUE = re.compile(r"licen[sc]e|all[\W_]+rights[\W_]+reserved|permission|redistribution|public[\W_]+domain|creative[\W_]+commons|\bcc[\W_]+by\b", re.IGNORECASE)
 _WORD = re.compile(r"[^\W_]+(?:[-.][^\W_]+)*")
+#: The version within a word, such as "4.0" or "GPL-2.0-only".
+_VERSION = re.compile(r"(?:^|-)(\d[\d.]*)(?:-only|-or-later)?$", re.IGNORECASE)
+#: Share of what a template saves on its own wording that a block without differing words must reach.
+_LIKELY = 0.3
 #: Bytes that each missing or added word counts for when templates compete.
 _DIFFERENCE = 8
 _FOUND = "array<struct<license:string,version:string,begin:bigint,length:bigint,saved:double,missing:array<string>,added:array<string>>>"
@@ -79,23 +108,55 @@ def _plain(word: str) -> str:
     return "#" if word[0].isdigit() else word.lower()
 
 
+def _split(text: str) -> tuple[list[tuple[int, int]], list[str], list[int]]:
+    """Places and plain forms of a text's words, and which of them are cues."""
+    spans = [m.span() for m in _WORD.finditer(text)]
+    starts = [begin for begin, _ in spans]
+    cues = {bisect_right(starts, match.start()) - 1 for match in _CUE.finditer(text)}
+    return spans, [_plain(text[begin:end]) for begin, end in spans], sorted(cue for cue in cues if cue >= 0)
+
+
 class NoticeFinder:
     """Compressors primed with each template, and the templates' words."""
 
     def __init__(self, templates: list[tuple[str, str]], differing: float):
         self.differing = differing
-        self.alone = zstandard.ZstdCompressor(level=3, write_content_size=False)
-        self.templates = []
+        self.alone = zstandard.ZstdCompressor(level=12, write_content_size=False)
+        self.templates, self.cues, self.own = [], [], []
         for name, text in templates:
-            known = zstandard.ZstdCompressionDict(text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            primed = zstandard.ZstdCompressor(level=3, dict_data=known, write_content_size=False)
-            self.templates.append((name, [_plain(w) for w in _WORD.findall(text)], primed))
+            _, words, cues = _split(text)
+            known = zstandard.ZstdCompressionDict(" ".join(words).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+            primed = zstandard.ZstdCompressor(level=12, dict_data=known, write_content_size=False)
+            self.templates.append((name, words, primed))
+            self.cues.append(cues)
+            plain, left = self._sizes(words, primed)
+            self.own.append(plain - left)
 
-    def _sizes(self, text: str, primed: zstandard.ZstdCompressor) -> tuple[int, int]:
+    def _sizes(self, words: list[str], primed: zstandard.ZstdCompressor) -> tuple[int, int]:
         """Compressed sizes without and with the template."""
-        block = text.encode()
+        block = " ".join(words).encode()
         return len(self.alone.compress(block)), len(primed.compress(block))
 
+    def _candidates(self, found: list[str], cue: int) -> Iterator[int]:
+        """Templates that make a block around the word ``cue`` much smaller.
+
+        A block is as long as the template, with room for differing words, and
+        lies so that ``cue`` meets one of the template's own cues.
+        """
+        alone = {}
+        for i, (_, words, primed) in enumerate(self.templates):
+            most = int(self.differing * len(words))
+            least = _LIKELY * (1 - self.differing) * self.own[i]
+            for place in self.cues[i]:
+                begin, end = max(cue - place - most, 0), cue - place + len(words) + most
+                if (begin, end) not in alone:
+                    block = " ".join(found[begin:end]).encode()
+                    alone[begin, end] = block, len(self.alone.compress(block))
+                block, size = alone[begin, end]
+                if size - len(primed.compress(block)) >= least:
+                    yield i
+                    break
+
     def _compared(self, found: list[str], cue: int, words: list[str]):
         """The stretch around the word ``cue`` that follows the template best, and missing and added words.
 
@@ -105,8 +166,6 @@ class NoticeFinder:
         most = int(self.differing * len(words))
         begin, end = max(cue - len(words) - most, 0), cue + len(words) + most + 1
         near = found[begin:end]
-        if len(set(words).difference(near)) > most:
-            return None
         # costs[i, j]: fewest differences between the template's first i words and a stretch that ends before word j.
         at, far = np.arange(len(near) + 1), 2 * len(words) + len(near)
         costs = np.empty((len(words) + 1, len(near) + 1), np.int64)
@@ -137,14 +196,14 @@ class NoticeFinder:
     def find(self, text: str | None) -> list[dict]:
         """All notices of a text, in order and without overlaps."""
         text = text or ""
-        spans = [m.span() for m in _WORD.finditer(text)]
-        starts, found = [begin for begin, _ in spans], [_plain(text[begin:end]) for begin, end in spans]
+        spans, found, cues = _split(text)
         candidates = {}
-        for cue in sorted({bisect_right(starts, match.start()) - 1 for match in _CUE.finditer(text)}):
-            for i, (_, words, primed) in enumerate(self.templates):
-                if cue >= 0 and (compared := self._compared(found, cue, words)) and (i, *compared[:2]) not in candidates:
+        for cue in cues:
+            for i in self._candidates(found, cue):
+                _, words, primed = self.templates[i]
+                if (compared := self._compared(found, cue, words)) and (i, *compared[:2]) not in candidates:
                     first, last, missing, added = compared
-                    plain, left = self._sizes(text[spans[first][0] : spans[last][1]], primed)
+                    plain, left = self._sizes(found[first : last + 1], primed)
                     # What the template leaves unexplained, less what it explains.
                     rank = (left - (plain - left) + _DIFFERENCE * (len(missing) + len(added)), first)
                     candidates[i, first, last] = (rank, i, first, last, missing, added, (plain - left) / plain)
@@ -155,7 +214,8 @@ class NoticeFinder:
                 continue
             taken.insert(at, (first, last))
             name, words, _ = self.templates[i]
-            version = next((text[slice(*span)] for span in spans[first : last + 1] if text[span[0]].isdigit()), None)
+            versions = (_VERSION.search(text[slice(*span)]) for span in spans[first : last + 1])
+            version = next((match[1] for match in versions if match), None)
             begin = spans[first][0]
             out.append(
                 {
