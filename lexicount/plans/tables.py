@@ -382,6 +382,13 @@ def vocabulary_size_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return upsert.stored_vocabulary_size(spark, root)
 
 
+def vocabulary_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(from_day, to_day, n_words)``: distinct words loaded in each range of days, from summaries stored per day."""
+    root = fresh_location(spark, "daily_words_store")
+    upsert.daily_words_upsert(spark, _table(tables_dir, "text_lines"), root)
+    return upsert.vocabulary_by_period(spark, root)
+
+
 def merge_word_counts_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word totals kept current by merging the batches of ``count_batches`` into a stored table."""
     root = fresh_location(spark, "word_totals")

@@ -7,8 +7,10 @@ import os
 import shutil
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from lexicount.operators import counts, index
-from lexicount.operators.tokenize import tokens
+from lexicount.operators.tokenize import tokens, words
 from lexicount.plans import upsert
 from lexicount.sources.corpus import TEXT_LINES_SCHEMA, corpus_lines, load_corpus
 from lexicount.streaming import running
@@ -229,3 +231,25 @@ def test_streamed_stop_words_and_batch_totals(spark, tmp_path):
             query.stop()
     assert {tuple(r) for r in running.stored_totals(spark, str(tmp_path / "stop_words")).collect()} == {("the", 4)}
     assert {tuple(r) for r in running.stored_totals(spark, str(tmp_path / "totals")).collect()} == {("the", 5), ("owl", 4)}
+
+
+def test_vocabulary_by_period_is_close_to_exact_counts(spark, data_dir, tmp_path):
+    table, root = str(tmp_path / "lines"), str(tmp_path / "store")
+    source = spark.read.parquet(f"{data_dir}/sf0.001/text_lines.parquet").where("loaded_at is not null")
+    middle = source.selectExpr("percentile_approx(loaded_at, 0.5)").scalar()
+    source.where(F.col("loaded_at") < middle).write.parquet(table)
+    upsert.daily_words_upsert(spark, table, root)
+    before = data_files(f"{root}/daily_words")
+    source.where(F.col("loaded_at") >= middle).write.mode("append").parquet(table)
+    upsert.daily_words_upsert(spark, table, root)
+    # Only the day of the split was summarised again.
+    assert len(before.items() - data_files(f"{root}/daily_words").items()) <= 1
+    exact = {}
+    found = words(source.select(F.to_date("loaded_at").alias("day"), "text"), "index", keys=("day",))
+    for row in found.distinct().collect():
+        exact.setdefault(row["day"], set()).add(row["word"])
+    got = {(r["from_day"], r["to_day"]): r["n_words"] for r in upsert.vocabulary_by_period(spark, root).collect()}
+    assert got.keys() == {(a, b) for a in exact for b in exact if a <= b}
+    for (first, last), n in got.items():
+        true = len(set().union(*(exact[d] for d in exact if first <= d <= last)))
+        assert abs(n - true) <= max(2, 0.05 * true)
