@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -24,6 +25,9 @@ from lexicount.llm.hashed_words import slices
 
 #: How this kind of tokenizer cuts a text into words before any merge; the most frequent kind comes first.
 _WORD = regex.compile(r" ?\p{L}++| ?\p{N}++|'(?:s|t|re|ve|m|ll|d)| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+")
+#: The same for texts of Latin letters, whose classes the quicker ``re`` can spell out, and what other texts contain.
+_LATIN_WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ɏ]+| ?[0-9]+|'(?:s|t|re|ve|m|ll|d)| ?[^ \t-\rA-Za-z0-9À-ÖØ-öø-ɏ]+|[ \t-\r]+(?![^ \t-\r])|[ \t-\r]+")
+_NOT_LATIN = re.compile("[^\x00-\x1b -~À-ɏ\u2010-\u2027€]")
 _NEVER = 1 << 40
 #: Marks a special token among the words; no text holds this lone surrogate.
 _MARK = "\udc00"
@@ -116,6 +120,11 @@ class ByteModel:
         return b"".join(map(self.surface.__getitem__, ids)).decode("utf-8", "replace")
 
 
+def _cut(text: str) -> list[str]:
+    """The words of a text, with the spaces before them."""
+    return (_WORD if _NOT_LATIN.search(text) else _LATIN_WORD).findall(text)
+
+
 class ByteEncoder:
     """Encodes texts with a model, and remembers the words it has encoded."""
 
@@ -203,9 +212,9 @@ class ByteEncoder:
 
     def _words(self, text: str, special: bool) -> list[str]:
         if not special or self.special is None or not self.special.search(text):
-            return _WORD.findall(text)
+            return _cut(text)
         parts = self.special.split(text)
-        return [word for k, part in enumerate(parts) for word in ([_MARK + part] if k % 2 else _WORD.findall(part))]
+        return [word for k, part in enumerate(parts) for word in ([_MARK + part] if k % 2 else _cut(part))]
 
     def encode(self, texts: list[str | None], special: bool = True) -> list[np.ndarray]:
         """Ids of each text; null and empty texts have none.

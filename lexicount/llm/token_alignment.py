@@ -37,7 +37,7 @@ _SLICE = 1 << 20
 
 def shared_ends(ends: np.ndarray, others: np.ndarray) -> np.ndarray:
     """Places in ``ends`` of the values that ``others`` has too; both ascend strictly."""
-    found = []
+    found = np.zeros(len(ends), dtype=bool)
     low, high = np.zeros(min(len(ends), 1), np.int64), np.full(min(len(ends), 1), len(ends), np.int64)
     left = right = (low + high) // 2  # from left up to right, no end is shared
     while len(low):
@@ -45,17 +45,17 @@ def shared_ends(ends: np.ndarray, others: np.ndarray) -> np.ndarray:
         at = np.where(ahead, right, left - 1)
         near = np.minimum(np.searchsorted(others, ends[at]), len(others) - 1) if len(others) else None
         hit = others[near] == ends[at] if near is not None else np.zeros(len(at), dtype=bool)
-        found.append(at[hit])
+        found[at[hit]] = True
         left, right = left - ~ahead, right + ahead
         miss = ~hit & ((left > low) | (right < high))
-        # A hit leaves what lies before and behind the places already looked at.
-        begins = np.concatenate((low[hit], right[hit]))
-        stops = np.concatenate((left[hit], high[hit]))
+        # A hit leaves what lies before and behind the places already looked at; in their order, look-ups stay close together.
+        begins = np.stack((low[hit], right[hit]), axis=1).ravel()
+        stops = np.stack((left[hit], high[hit]), axis=1).ravel()
         begins, stops = begins[begins < stops], stops[begins < stops]
         middle = (begins + stops) // 2
         low, high = np.concatenate((low[miss], begins)), np.concatenate((high[miss], stops))
         left, right = np.concatenate((left[miss], middle)), np.concatenate((right[miss], middle))
-    return np.sort(np.concatenate(found)) if found else np.zeros(0, np.int64)
+    return np.flatnonzero(found)
 
 
 def _spread(begins: np.ndarray, counts: np.ndarray) -> np.ndarray:

@@ -13,6 +13,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from lexicount.llm import byte_tokens
 from lexicount.llm.byte_tokens import ByteEncoder, ByteModel, encode_documents
 from lexicount.llm.hard_negatives import ResidueMatrix, hard_negatives, primes_for
 from lexicount.llm.piece_tokens import PieceModel
@@ -59,6 +60,20 @@ def test_special_tokens_as_ordinary_text(byte_path):
     assert 50256 in encoder.encode([text])[0]
 
 
+def test_texts_of_latin_letters_are_cut_like_all_others():
+    rng = random.Random(9)
+    letters = [chr(c) for c in (*range(0x80), *range(0xA0, 0x250), *range(0x2000, 0x2030), 0x20AC)]
+    quick = 0
+    for _ in range(20_000):
+        text = "".join(rng.choice("aé 's9\n") if rng.random() < 0.8 else rng.choice(letters) for _ in range(rng.randrange(12)))
+        quick += not byte_tokens._NOT_LATIN.search(text)
+        assert byte_tokens._cut(text) == byte_tokens._WORD.findall(text)
+    assert quick > 5_000
+    for c in letters:
+        for text in (f"a{c}1", f" {c} {c}{c}a", f"{c}\n{c}"):
+            assert byte_tokens._cut(text) == byte_tokens._WORD.findall(text)
+
+
 def test_decoding_broken_characters(byte_path):
     library, model = Tokenizer.from_file(byte_path), ByteModel(byte_path)
     ids = library.encode("日本 é😀", add_special_tokens=False).ids
