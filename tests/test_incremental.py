@@ -48,6 +48,23 @@ def index_rows(df):
     return sorted((r["word"], [(p["doc"], p["tf"]) for p in r["postings"]]) for r in df.collect())
 
 
+def test_days_are_counted_in_pieces_after_one_shuffle(spark, tmp_path, monkeypatch):
+    table, root = write_lines(spark, str(tmp_path / "lines"), LINES), str(tmp_path / "store")
+    plans, write = {}, upsert.write_steps
+
+    def planned(rows, path):
+        plans[os.path.basename(path)] = rows._jdf.queryExecution().executedPlan().toString()
+        write(rows, path)
+
+    monkeypatch.setattr(upsert, "write_steps", planned)
+    monkeypatch.setattr(upsert, "PIECE_ROWS", 1)
+    upsert.index_upsert(spark, table, root)
+    assert plans["term_frequencies"].count("Exchange hashpartitioning") == 1
+    assert "Exchange rebalance" not in plans["term_frequencies"] and "REBALANCE" not in plans["term_frequencies"]
+    batch = index.frequency_index(tokens(load_corpus(spark, table)))
+    assert index_rows(upsert.stored_frequency_index(spark, root)) == index_rows(batch)
+
+
 def test_index_upsert_matches_batch_and_is_idempotent(spark, tmp_path):
     table, root = write_lines(spark, str(tmp_path / "lines"), LINES), str(tmp_path / "store")
     assert len(upsert.index_upsert(spark, table, root)) == 3
