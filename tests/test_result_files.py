@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lexicount.sources import result_files
-from lexicount.sources.text_output import comma_line, read_lines, read_shard_lines, with_position, write_lines
+from lexicount.sources.text_output import comma_line, in_one_piece, read_lines, read_shard_lines, with_position, write_lines
 
 SHARD_SCHEMA = "run_id bigint, kind string, shard int, line_no int, line string"
 
@@ -151,3 +151,12 @@ def test_merge_output_folder(spark, tmp_path):
     assert len([f for f in os.listdir(merged) if f.startswith("part-")]) == 1
     lines = [r["line"] for r in read_shard_lines(spark, merged).orderBy("line_no").collect()]
     assert lines == sorted((f"w{i},{i}" for i in range(300)), key=lambda s: s.split(",")[0].encode())
+
+
+def test_one_sorted_file_is_not_sorted_in_one_task(spark):
+    keys = spark.range(0, 5000, 1, 8).select(F.sha2(F.col("id").cast("string"), 256).alias("key"))
+    piece = in_one_piece(keys, "key")
+    assert piece.rdd.getNumPartitions() == 1
+    assert "Sort" not in piece._jdf.queryExecution().executedPlan().toString()
+    found = [row["key"] for row in piece.collect()]
+    assert len(found) == 5000 and found == sorted(found)
