@@ -16,7 +16,12 @@ over a partition of the universe of n-grams:
    pairs still apart.  Thousands of near copies thus cost a few checks each.
 3. Each pair found is checked on its whole n-gram sets.
 
-Equal sets are one class throughout and are never expanded into pairs.
+A few segments are searched first.  They link nearly all members of a large
+group of near copies; of the other segments' keys, those that only bring
+together sets of one such group are dropped at once.  The segments are searched
+in shares, so the keys of one share at a time are on disk.
+
+Equal sets are one class throughout, indexed once and never expanded into pairs.
 """
 
 from __future__ import annotations
@@ -24,6 +29,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +55,10 @@ _STOCK_GRAMS = 50
 _ROWS = 64
 #: In groups of up to this many sets all pairs are checked.
 _FEW = 4
+#: One in this many of the segments that tolerate no difference is searched first.
+_FIRST = 4
+#: Shares in which the other segments are searched.
+_SHARES = 3
 _LARGEST = 1 << 34
 _PAIR = ["a", "b", "tree"]
 
@@ -157,8 +167,16 @@ def _describe(words: int):
     return run
 
 
-def band_keys(sets: HashedWords, chosen: np.ndarray, band: Band) -> tuple[np.ndarray, np.ndarray]:
-    """Index keys of the chosen sets in one band, and the set that each key comes from."""
+def segment_shares(band: Band) -> np.ndarray:
+    """The share in which each segment of a band is searched; share 0 comes first and has one key per segment."""
+    place = np.arange(band.segments)
+    first = (place >= band.doubled) & ((place - band.doubled) % _FIRST == 0)
+    return np.where(first, 0, 1 + place % _SHARES)
+
+
+def band_keys(sets: HashedWords, chosen: np.ndarray, band: Band, share: int) -> tuple[np.ndarray, np.ndarray]:
+    """Index keys of the chosen sets in one share of a band's segments, and the set that each key comes from."""
+    searched = segment_shares(band) == share
     sizes = np.diff(sets.bounds)[chosen]
     members = sets.hashes[np.repeat(sets.bounds[chosen] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
     count = np.uint64(band.segments)
@@ -169,11 +187,11 @@ def band_keys(sets: HashedWords, chosen: np.ndarray, band: Band) -> tuple[np.nda
     values = mixed(members)
     sums = np.add.reduceat(values, begins)
     tags = mixed(np.arange(band.segments, dtype=np.uint64) + np.uint64(band.high << 20))
-    telling = lengths > 1
+    telling = (lengths > 1) & searched[segment[begins]]
     keys, owners = [mixed(sums + tags[segment[begins]])[telling]], [(slot[begins] // band.segments)[telling]]
 
     # One member deleted, in segments that tolerate a difference.
-    fuller = np.repeat((segment[begins] < band.doubled) & (lengths > 2), lengths)
+    fuller = np.repeat((segment[begins] < band.doubled) & (lengths > 2) & searched[segment[begins]], lengths)
     keys.append(mixed(np.repeat(sums, lengths)[fuller] - values[fuller] + tags[segment[fuller]]))
     owners.append(slot[fuller] // band.segments)
 
@@ -184,14 +202,14 @@ def band_keys(sets: HashedWords, chosen: np.ndarray, band: Band) -> tuple[np.nda
     filled = filled.reshape(len(chosen), band.segments)
     doubled = np.arange(band.segments) < band.doubled
     lost = (filled <= 1) * (1 + doubled) + (filled == 2) * doubled
-    row, column = np.nonzero((lost > 0) & (lost.sum(axis=1) > band.slack)[:, None])
+    row, column = np.nonzero((lost > 0) & (lost.sum(axis=1) > band.slack)[:, None] & searched)
     keys.append(mixed(tags[column] + np.uint64(1)))
     owners.append(row)
     return np.concatenate(keys), np.concatenate(owners)
 
 
-def _index(words: int, bands: list[Band]):
-    """Index keys of each document's set; a set that a task meets again is not indexed again."""
+def _index(words: int, bands: list[Band], share: int):
+    """Index keys of each document's set in one share of the segments; a set that a task meets again is not indexed again."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -207,7 +225,7 @@ def _index(words: int, bands: list[Band]):
             for band in bands:
                 chosen = np.flatnonzero(fresh & (sizes >= band.low) & (sizes <= band.high))
                 if len(chosen):
-                    keys, owners = band_keys(sets, chosen, band)
+                    keys, owners = band_keys(sets, chosen, band, share)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(keys.view(np.int64)), pa.array(names[chosen[owners]])], ["key", "set"]
                     )
@@ -375,8 +393,9 @@ def _pairs_apart(bits, names, sizes, parts, limit) -> Iterator[tuple[int, int]]:
 def _candidates(percent: int, apart: bool):
     """Pairs to check; without ``apart``, also all sets linked by them (with no partner) and the tree each is in.
 
-    Near copies meet under many keys.  Sets that a task has linked already are
-    not compared again; whatever that leaves out lies within one tree.
+    Near copies meet under many keys.  Sets that a task has linked already, or
+    that are in one ``part`` from the start, are not compared again; whatever
+    that leaves out lies within one tree or part.
     """
 
     def limit(sizes: np.ndarray) -> np.ndarray:
@@ -384,27 +403,55 @@ def _candidates(percent: int, apart: bool):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs: set[tuple[int, int]] = set()
-        trees = _Trees()
-        for bits, names, sizes, *parts in _groups(batches, ["set", "n", *["part"] * apart]):
+        trees, heads, linked = _Trees(), set(), set()
+        for bits, names, sizes, parts in _groups(batches, ["set", "n", "part"]):
             if apart:
-                found = _pairs_apart(bits, names, sizes, *parts, limit)
+                found = _pairs_apart(bits, names, sizes, parts, limit)
             else:
+                for i in np.flatnonzero(parts != names).tolist():
+                    if int(names[i]) not in trees.above:
+                        trees.link(int(names[i]), int(parts[i]))
+                        heads.add(int(parts[i]))
                 tops = np.fromiter(map(trees.top, names.tolist()), np.int64, len(names))
                 found = _closest_pairs(bits, names, sizes, tops, limit) if (tops != tops[0]).any() else ()
             for a, b in found:
-                pairs.add((int(min(a, b)), int(max(a, b))))
                 if not apart:
+                    if trees.top(int(a)) == trees.top(int(b)):
+                        continue
                     trees.link(int(a), int(b))
+                    linked.add(int(a))
+                pairs.add((int(min(a, b)), int(max(a, b))))
                 if len(pairs) >= 100_000:
                     yield _pair_batch(pairs, _PAIR)
         yield _pair_batch(pairs, _PAIR)
-        names = list(trees.above)
-        tops = pa.array(list(map(trees.top, names)), pa.int64())
-        yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.nulls(len(names), pa.int64()), tops], _PAIR)
+        grown = set(map(trees.top, linked))
+        members = [(name, top) for name in list(trees.above) if name not in heads and (top := trees.top(name)) in grown]
+        names, tops = (pa.array([m[k] for m in members], pa.int64()) for k in (0, 1))
+        yield pa.RecordBatch.from_arrays([names, pa.nulls(len(names), pa.int64()), tops], _PAIR)
 
     return run
 
 
+def _sets_met(docs: DataFrame, words: int, bands: list[Band], share: int) -> DataFrame:
+    """Sets that share a key of some segments: few as pairs ``a, b``, larger groups as rows ``a, key, together``."""
+    same_key = Window.partitionBy("key")
+    return (
+        docs.mapInArrow(_index(words, bands, share), "key bigint, set bigint")
+        .repartition("key")
+        .select("key", "set", *(f("set").over(same_key).alias(n) for f, n in ((F.min, "lo"), (F.max, "hi"), (F.count, "together"))))
+        .where("lo < hi")
+        .select("key", "set", "together")
+        .mapInArrow(_meetings, "a bigint, b bigint, key bigint, together bigint")
+    )
+
+
+def _across_parts(met: DataFrame) -> DataFrame:
+    """The sets that met, without groups that lie in one part."""
+    group = Window.partitionBy(F.coalesce("key", F.xxhash64("a", "b")))
+    ends = (f("part").over(group).alias(n) for f, n in ((F.min, "lo"), (F.max, "hi")))
+    return met.select("*", *ends).where("key is null or lo < hi").drop("lo", "hi")
+
+
 def _near_enough(classes: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs whose maps allow the threshold."""
 
@@ -491,36 +538,47 @@ def similar_documents(
         "set-classes",
     )
     bands = size_bands(percent, described.count())
-    same_key = Window.partitionBy("key")
-    met = (
-        docs.mapInArrow(_index(words, bands), "key bigint, set bigint")
-        .repartition("key")
-        .select("key", "set", *(f("set").over(same_key).alias(n) for f, n in ((F.min, "lo"), (F.max, "hi"), (F.count, "together"))))
-        .where("lo < hi")
-        .select("key", "set", "together")
-        .mapInArrow(_meetings, "a bigint, b bigint, key bigint, together bigint")
-    )
-    met = written_table(met, "sets-met")
-    few = _near_enough(classes, met.where("key is null").select("a", "b").distinct(), percent)
-    members = met.where("key is not null").select("key", F.col("a").alias("set"), "together").distinct()
+    indexed = possible_rows(docs, "id", classes.select("id"))
     maps = classes.select(F.col("set").alias("set_"), "n", "bits")
 
+    def parts_by(found: DataFrame) -> DataFrame:
+        """The sets linked so far, with a number for the component of each."""
+        linked = classes.join(found, classes["id"] == found["node"])
+        return linked.select(F.col("set").alias("set_"), F.xxhash64("component").alias("part")).distinct()
+
+    def with_parts(rows: DataFrame, parts: DataFrame, column: str) -> DataFrame:
+        return rows.join(parts, F.col(column) == F.col("set_"), "left").withColumn("part", F.coalesce("part", column)).drop("set_")
+
     def compared(members: DataFrame, apart: bool) -> DataFrame:
         tiles = _tiled(members.join(maps, F.col("set") == F.col("set_")).drop("set_"), tile)
         return tiles.mapInArrow(_candidates(percent, apart), "a bigint, b bigint, tree bigint").distinct()
 
-    closest = written_table(compared(members, apart=False), "closest-pairs")
-    checked = written_table(closest.where("b is not null").select("a", "b").union(few).distinct(), "close-pairs")
-    links = written_table(_confirmed(docs, classes, checked, words, percent), "set-links")
-    found = components(links)
-
-    parts = classes.join(found, classes["id"] == found["node"]).select(F.col("set").alias("set_"), F.xxhash64("component").alias("part"))
-    trees = closest.where("b is null").select(F.col("tree").alias("key"), F.col("a").alias("set"))
-    trees = trees.join(parts, F.col("set") == F.col("set_"), "left").withColumn("part", F.coalesce("part", "set")).drop("set_")
+    def sets_met(share: int, parts: DataFrame | None) -> DataFrame:
+        met = _sets_met(indexed, words, bands, share)
+        met = met.withColumn("part", F.col("a")) if parts is None else _across_parts(with_parts(met, parts, "a"))
+        return written_table(met, "sets-met")
+
+    def search(shares: range, parts: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+        """Pairs to check among sets of different parts that share a key, and the trees that they link."""
+        met = reduce(DataFrame.union, (sets_met(share, parts) for share in shares))
+        few = _near_enough(classes, met.where("key is null").select("a", "b").distinct(), percent)
+        members = met.where("key is not null").select("key", F.col("a").alias("set"), "part", "together").distinct()
+        closest = written_table(compared(members, apart=False), "closest-pairs")
+        pairs = written_table(closest.where("b is not null").select("a", "b").union(few).distinct(), "close-pairs")
+        return pairs, closest.where("b is null").select(F.col("tree").alias("key"), F.col("a").alias("set"))
+
+    checked, trees = search(range(1))
+    found = components(written_table(_confirmed(docs, classes, checked, words, percent), "set-links"))
+    pairs, more_trees = search(range(1, 1 + _SHARES), written_table(parts_by(found), "set-parts"))
+    pairs = written_table(pairs.join(checked, ["a", "b"], "left_anti"), "close-pairs")
+    links = written_table(_confirmed(docs, classes, pairs, words, percent), "set-links")
+    found = components(found.toDF("a", "b").union(links))
+
+    trees = with_parts(trees.union(more_trees).distinct(), parts_by(found), "set")
     torn = trees.groupBy(F.col("key").alias("key_")).agg(F.min("part").alias("lo"), F.max("part").alias("hi"), F.count("*").alias("together"))
     trees = trees.join(torn.where("lo < hi").select("key_", "together"), F.col("key") == F.col("key_")).drop("key_")
-    missed = written_table(compared(trees, apart=True).select("a", "b").join(checked, ["a", "b"], "left_anti"), "pairs-apart")
-    more = written_table(_confirmed(docs, classes, missed, words, percent), "set-links")
+    missed = compared(trees, apart=True).select("a", "b").join(checked.union(pairs), ["a", "b"], "left_anti")
+    more = written_table(_confirmed(docs, classes, written_table(missed, "pairs-apart"), words, percent), "set-links")
     if more.take(1):
         found = components(found.toDF("a", "b").union(more))
 
