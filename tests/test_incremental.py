@@ -270,3 +270,16 @@ def test_vocabulary_by_period_is_close_to_exact_counts(spark, data_dir, tmp_path
     for (first, last), n in got.items():
         true = len(set().union(*(exact[d] for d in exact if first <= d <= last)))
         assert abs(n - true) <= max(2, 0.05 * true)
+
+
+def test_streams_keep_their_state_on_disk(spark, scratch):
+    row = (1, "x.txt", 1, "one two", day(1))
+    spark.createDataFrame([row], TEXT_LINES_SCHEMA).write.parquet(f"{scratch}/lines")
+    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    totals = running.running_vocabulary_size(running.text_lines_stream(spark, f"{scratch}/lines"))
+    query = running.store_totals(totals, f"{scratch}/totals", f"{scratch}/checkpoint")
+    query.processAllAvailable()
+    query.stop()
+    assert "rocksdb" in query.recentProgress[0].json
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == before
+    assert [tuple(r) for r in running.stored_totals(spark, f"{scratch}/totals", "doc", "n_distinct").collect()] == [("x.txt", 2)]
