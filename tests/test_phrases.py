@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import duckdb
 import pytest
 
-from lexicount.operators.phrases import word_sequences
+from lexicount.operators.phrases import sequence_counts, word_sequences
 from lexicount.plans import tables
 
 
@@ -36,3 +36,11 @@ def test_collocations_match_reference_sql(spark, data_dir):
     want = {row[:3]: row[3] for row in con.execute(tables.reference_sql("collocations")).fetchall()}
     got = {tuple(row)[:3]: row["score"] for row in tables.collocations(spark, f"{data_dir}/sf0.001").collect()}
     assert want and got == pytest.approx(want, abs=2e-6)
+
+
+def test_phrases_are_moved_once(spark):
+    lines = spark.createDataFrame([(1, "x.txt", 1, "a b c a b c")], "line_id long, path string, line_no long, text string")
+    counted = sequence_counts(lines, 3)
+    assert {tuple(r) for r in counted.collect()} == {("a b c", 2, 1), ("b c a", 1, 1), ("c a b", 1, 1)}
+    plan = counted._jdf.queryExecution().sparkPlan().toString() + counted._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"hashpartitioning\(phrase#\d+, doc#\d+", plan)) == 0
