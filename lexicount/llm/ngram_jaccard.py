@@ -21,7 +21,9 @@ group of near copies; of the other segments' keys, those that only bring
 together sets of one such group are dropped at once.  The segments are searched
 in shares, so the keys of one share at a time are on disk.
 
-Equal sets are one class throughout, indexed once and never expanded into pairs.
+Sets with too many n-grams of their own to be similar to any other are left out
+from the start.  Equal sets are one class throughout, indexed once and never
+expanded into pairs.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +42,7 @@ from pyspark.sql.window import Window
 from lexicount.llm.components import components
 from lexicount.llm.hashed_words import WHITE_SPACE, HashedWords, hashed_words, mixed, sequences, slices
 from lexicount.llm.id_filter import possible_rows, rows_without
+from lexicount.llm.shared_ngrams import sets_with_shared_members
 from lexicount.sources.locations import written_table
 
 #: Bits of the widest parity map; smaller sets have narrower ones, of their size or more.
@@ -537,7 +540,12 @@ def similar_documents(
         described.where("n > 0").groupBy("set", "set2").agg(F.min("id").alias("id"), F.max("n").alias("n"), F.max("bits").alias("bits")),
         "set-classes",
     )
-    bands = size_bands(percent, described.count())
+    members = classes.agg(F.sum("n")).first()[0] or 0
+    able = sets_with_shared_members(
+        possible_rows(docs, "id", classes.select("id")), partial(ngram_sets, words=words), _names, members, percent
+    )
+    every, classes = classes, written_table(classes.join(able, "set", "left_semi"), "set-classes")
+    bands = size_bands(percent, classes.count())
     indexed = possible_rows(docs, "id", classes.select("id"))
     maps = classes.select(F.col("set").alias("set_"), "n", "bits")
 
@@ -582,7 +590,7 @@ def similar_documents(
     if more.take(1):
         found = components(found.toDF("a", "b").union(more))
 
-    named = classes.join(found, classes["id"] == found["node"], "left").select(
+    named = every.join(found, every["id"] == found["node"], "left").select(
         "set", "set2", F.coalesce("component", "id").alias("component")
     )
     return described.join(named, ["set", "set2"], "left").select(
