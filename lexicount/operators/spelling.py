@@ -3,7 +3,9 @@
 Words are compared only if they share a key.  Two short words within two edits
 are equal after at most two letters are taken out of each.  For long words
 that would give too many keys; there, one third of the one word stands
-unchanged in the other, at most two letters away from its place.
+unchanged in the other, at most two letters away from its place.  Rare words,
+which are most of a vocabulary, have only their own three thirds as keys; the
+few frequent ones have a key for every place where such a third may stand.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 
 MAX_EDITS = 2
 #: Letters up to which a word is found by taking letters out of it.
-SHORT = 20
+SHORT = 16
 
 
 def _with_letters_taken_out(word: Column) -> Column:
@@ -52,6 +54,11 @@ def _keyed(words: DataFrame, thirds: Column) -> DataFrame:
     return short.union(long)
 
 
+def by_rare_key(words: DataFrame) -> DataFrame:
+    """``words`` by the keys under which a possible misspelling is looked up."""
+    return _keyed(words, _thirds(F.col("word"), 0))
+
+
 def spelling_variants(word_counts: DataFrame, min_length: int = 5, ratio: int = 20) -> DataFrame:
     """``word, n, correction, correction_n, edits``: words that are probably misspelled.
 
@@ -61,8 +68,8 @@ def spelling_variants(word_counts: DataFrame, min_length: int = 5, ratio: int =
     occurrences, then bytes.
     """
     words = word_counts.where(F.length("word") >= min_length).select("word", "n")
-    rare = _keyed(words, _thirds(F.col("word"), MAX_EDITS))
-    frequent = _keyed(words.where(F.col("n") >= ratio), _thirds(F.col("word"), 0))
+    rare = by_rare_key(words)
+    frequent = _keyed(words.where(F.col("n") >= ratio), _thirds(F.col("word"), MAX_EDITS))
     frequent = frequent.withColumnsRenamed({"word": "correction", "n": "correction_n"})
     pairs = rare.join(frequent, "key").where((F.col("correction_n") >= F.col("n") * ratio) & (F.col("word") != F.col("correction")))
     edits = F.levenshtein("word", "correction", MAX_EDITS)

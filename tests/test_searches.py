@@ -10,7 +10,7 @@ from collections import defaultdict
 import pytest
 
 from lexicount.operators.matching import matching_documents
-from lexicount.operators.spelling import spelling_variants
+from lexicount.operators.spelling import by_rare_key, spelling_variants
 from lexicount.operators.trends import trending_words
 
 LINES = "line_id long, path string, line_no long, text string"
@@ -88,6 +88,11 @@ def test_misspellings_match_comparing_all_pairs(spark):
     assert len(got) == len(want) and {len(word) > 20 for word in want} == {True, False}
 
 
+def test_long_rare_words_have_few_keys(spark):
+    words = spark.createDataFrame([("abcdefghijklmnopq", 1), ("a" * 40, 1)], "word string, n long")
+    assert {r["word"]: r["count"] for r in by_rare_key(words).groupBy("word").count().collect()} == {"abcdefghijklmnopq": 3, "a" * 40: 3}
+
+
 def test_trending_words_compare_with_the_week_before(spark):
     start = dt.datetime(2026, 2, 1, tzinfo=dt.UTC)
     texts = {0: "sea sea wind", 3: "sea wind", 7: "wind wind wind sun", 12: "sun sea", 30: "new"}
