@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import duckdb
 import pytest
 
-from lexicount.operators.phrases import sequence_counts, word_sequences
+from lexicount.operators.phrases import _blocks, sequence_counts, word_sequences
 from lexicount.plans import tables
 
 
@@ -44,3 +44,10 @@ def test_phrases_are_moved_once(spark):
     assert {tuple(r) for r in counted.collect()} == {("a b c", 2, 1), ("b c a", 1, 1), ("c a b", 1, 1)}
     plan = counted._jdf.queryExecution().sparkPlan().toString() + counted._jdf.queryExecution().executedPlan().toString()
     assert len(re.findall(r"hashpartitioning\(phrase#\d+, doc#\d+", plan)) == 0
+
+
+def test_lines_are_moved_once_into_blocks(spark):
+    lines = spark.createDataFrame([(1, "x.txt", 1, "a b"), (1, "x.txt", 1, "a b"), (2, "x.txt", 2, "c")], "line_id long, path string, line_no long, text string")
+    blocks = _blocks(lines, 256)
+    assert [tuple(r) for r in blocks.collect()] == [("x.txt", 0, ["a", "b", "c"])]
+    assert blocks._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1].count("Exchange ") == 1
