@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lexicount.operators import counts, index
 from lexicount.operators.tokenize import tokens, words
 from lexicount.plans import upsert
-from lexicount.sources.corpus import TEXT_LINES_SCHEMA, corpus_lines, load_corpus
+from lexicount.sources.corpus import TEXT_LINES_SCHEMA, corpus_lines, load_corpus, task_count
 from lexicount.streaming import running
 
 UTC = dt.timezone.utc
@@ -283,3 +283,12 @@ def test_streams_keep_their_state_on_disk(spark, scratch):
     assert "rocksdb" in query.recentProgress[0].json
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == before
     assert [tuple(r) for r in running.stored_totals(spark, f"{scratch}/totals", "doc", "n_distinct").collect()] == [("x.txt", 2)]
+
+
+def test_tasks_get_as_many_lines_however_small_those_are_when_compressed(spark, tmp_path, monkeypatch):
+    lines = spark.range(1000).selectExpr("id as line_id", "concat('f', id) as path", "1L as line_no", "'a b' as text")
+    assert corpus_lines(lines).select(F.spark_partition_id()).distinct().count() == spark.sparkContext.defaultParallelism
+    assert task_count(lines, each=10) == 100
+    monkeypatch.setattr(upsert, "PIECE_ROWS", 10)
+    loaded = lines.withColumn("loaded_at", F.timestamp_seconds(F.lit(0)))
+    assert upsert._lines_of(loaded, {0: 1000}).select(F.spark_partition_id()).distinct().count() > 30
