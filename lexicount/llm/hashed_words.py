@@ -82,7 +82,7 @@ def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[at[0] : at[-1]], at - at[0]
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that the texts of each part hold about ``size`` bytes.
 
     This bounds the working arrays; a longer text forms a part of its own.
@@ -113,7 +113,7 @@ def hashed_words(texts: pa.Array, separators: bytes, fold: bool = True) -> Hashe
     begins[1:] &= ~inside[:-1] | cut[1:-1]
     ends[:-1] &= ~inside[1:] | cut[1:-1]
     first, last = np.flatnonzero(begins), np.flatnonzero(ends)
-    up, down = _powers(1 << max(21, int(len(data) - 1).bit_length()))
+    up, down = _powers(1 << max(20, int(len(data) - 1).bit_length()))
     sums = codes[data]
     sums *= up[: len(data)]
     before = codes[data[first]] * up[first]
