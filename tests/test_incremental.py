@@ -79,6 +79,21 @@ def test_index_upsert_matches_batch_and_is_idempotent(spark, tmp_path):
     assert inv == {word: [doc for doc, _ in postings] for word, postings in index_rows(batch)}
 
 
+def test_stored_rows_are_counted_while_frequent_words_are_found(spark, tmp_path, monkeypatch):
+    # Made-up lines, one of them without a path.
+    lines = [*LINES, (6, None, 1, "cat owl", day(2))]
+    table, root = write_lines(spark, str(tmp_path / "lines"), lines), str(tmp_path / "store")
+    assert upsert.stored_frequency_index(spark, root).collect() == []
+    upsert.index_upsert(spark, table, root)
+    n_rows = spark.read.parquet(f"{root}/term_frequencies").count()
+    batch = index_rows(index.frequency_index(tokens(load_corpus(spark, table)), max_count=2))
+    monkeypatch.setattr(upsert, "_TASK_FREQUENCIES", 1)
+    monkeypatch.setattr(type(spark.range(0)), "count", None)  # no scan for the number of rows alone
+    found = upsert.stored_frequency_index(spark, root, 2)
+    assert f", {n_rows})" in found._jdf.queryExecution().executedPlan().toString()
+    assert index_rows(found) == batch
+
+
 def test_index_upsert_adds_new_days_without_touching_earlier_ones(spark, tmp_path):
     early = write_lines(spark, str(tmp_path / "early"), [row for row in LINES if row[4] < day(3, 0)])
     full = write_lines(spark, str(tmp_path / "full"), LINES)
