@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 
 from lexicount.operators import cleaning, ranking
 
@@ -25,6 +26,16 @@ def test_search_counts_all_documents_and_ignores_repeats_in_requests(spark):
     assert ranking.search(documents.limit(0), requests).count() == 0
 
 
+def test_search_counts_requested_words_only(spark):
+    # Made-up rows: one id comes twice and one is missing.
+    documents = spark.createDataFrame([(1, "red fox"), (1, "red hen"), (None, "fox")], "doc_id long, text string")
+    found = ranking.search(documents, spark.createDataFrame([(7, "fox owl")], "item_id long, text string"))
+    score = 2 * math.log(1 + 1.5 / 2.5) * 2.2 / (1 + 1.2 * (0.25 + 0.75 * 2 / (5 / 3)))
+    assert list(map(tuple, found.collect())) == [(7, 1, 1, round(score, 6))]
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert re.search(r"HashAggregate\(keys=\[word#\d+, doc#\d+L\], functions=\[partial_count\(1\).*\n.*BroadcastHashJoin .*LeftSemi", plan)
+
+
 def test_lines_keep_their_rare_words_in_order(spark):
     corpus = spark.createDataFrame([(1, "a", "the hen The red hen"), (2, "a", "the"), (3, "b", None)], "line_id long, doc string, text string")
     rows = sorted(map(tuple, cleaning.remove_stop_words(corpus, min_count=3).collect()))
