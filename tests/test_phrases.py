@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 from collections import Counter, defaultdict
@@ -9,7 +10,8 @@ from collections import Counter, defaultdict
 import duckdb
 import pytest
 
-from lexicount.operators.phrases import _blocks, sequence_counts, word_sequences
+from lexicount.operators import phrases
+from lexicount.operators.phrases import _blocks, collocations, sequence_counts, word_sequences
 from lexicount.plans import tables
 
 
@@ -38,6 +40,25 @@ def test_collocations_match_reference_sql(spark, data_dir):
     assert want and got == pytest.approx(want, abs=2e-6)
 
 
+def test_rare_pairs_are_not_stored(spark, monkeypatch):
+    # Made-up lines: one comes twice, one has no text, one no path, and the single word "new" ends a file.
+    texts = [("x", "New York is big"), ("x", "new york"), ("y", None), ("y", "in New York"), ("z", "new"), (None, "old York")]
+    rows = [(i, path, i, text) for i, (path, text) in enumerate(texts, 1)]
+    lines = spark.createDataFrame(rows + rows[:1], "line_id long, path string, line_no long, text string")
+    stored = {}
+
+    def written(df, name):
+        stored[name] = df.localCheckpoint()
+        return stored[name]
+
+    monkeypatch.setattr(phrases, "written_table", written)
+    # 8 pairs; "new" comes first in 3 of them, "york" second in 4.
+    score = 2 * (3 * math.log(3 / (3 * 4 / 8)) + math.log(1 / (5 * 4 / 8)) + 4 * math.log(4 / (5 * 4 / 8)))
+    assert [tuple(r) for r in collocations(lines, 2, 0).collect()] == [("new", "york", 3, round(score, 6))]
+    assert not any({"n", "phrase"} & set(table.columns) for table in stored.values())
+    assert collocations(lines.limit(0)).collect() == []
+
+
 def test_phrases_are_moved_once(spark):
     lines = spark.createDataFrame([(1, "x.txt", 1, "a b c a b c")], "line_id long, path string, line_no long, text string")
     counted = sequence_counts(lines, 3)
